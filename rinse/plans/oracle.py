@@ -1,0 +1,7 @@
+"""Reference SQL stating what some table jobs return, over the tables as views.
+
+The tests compare each job with its statement; the SQL is plain enough to run
+on Spark SQL or DuckDB.
+"""
+
+ROW_COUNT_SQL = "SELECT count(*) AS rows FROM seq_reads"

@@ -19,6 +19,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: a private temporary folder is shared by all its tasks.
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="rinse-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
