@@ -1,0 +1,186 @@
+"""Reference SQL for the table jobs of :mod:`rinse.plans.table_jobs`.
+
+Each constant states, over the tables registered as views under their own
+names, what the job of the same name returns. The SQL is written for DuckDB,
+an independent engine, and the tests compare every job with its statement.
+Values are exact except doubles, which the tests compare to 1e-9.
+"""
+
+# Present numbers: NULL and NaN are both missing.
+_P = "CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END"
+
+
+def _present(c: str) -> str:
+    return _P.format(c=c)
+
+
+READS_ROW_COUNT_SQL = "SELECT count(*) AS rows FROM seq_reads"
+
+_NUMERIC = ["reads", "signal_to_noise", "SN_filter", "upload_id"]
+_TEXT = ["sequence_id", "sequence", "experiment_type", "dataset_name"]
+
+
+def _per_column(fn: str, alias: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {fn}({_present(c)})::DOUBLE AS {alias} FROM seq_reads" for c in _NUMERIC
+    )
+
+
+READS_COLUMN_MEAN_SQL = _per_column("avg", "mean")
+READS_COLUMN_STDDEV_SQL = _per_column("stddev_samp", "stddev")
+READS_COLUMN_MIN_SQL = _per_column("min", "min")
+
+READS_STRING_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg(length({c}))::DOUBLE AS avg_length, "
+    f"count(DISTINCT {c})::BIGINT AS distinct_count FROM seq_reads"
+    for c in _TEXT
+)
+
+READS_CLASSIFY_STRINGS_SQL = "SELECT column_name, avg_length, distinct_count, CASE " \
+    "WHEN avg_length <= 50 AND distinct_count <= 0.9 * n THEN 'categorical' " \
+    "WHEN avg_length > 50 AND avg_length <= 100 THEN 'moderate' ELSE 'long' END AS class FROM (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, avg(length(coalesce({c}, 'UNKNOWN')))::DOUBLE AS avg_length, "
+        f"count(DISTINCT coalesce({c}, 'UNKNOWN'))::BIGINT AS distinct_count, count(*) AS n FROM seq_reads"
+        for c in _TEXT
+    ) + ")"
+
+
+def _quartiles(table: str, c: str) -> str:
+    x = _present(c)
+    return (
+        f"SELECT '{c}' AS column_name, "
+        f"max(CASE WHEN rn = ceil(0.25 * n) THEN v END) AS q1, max(CASE WHEN rn = ceil(0.75 * n) THEN v END) AS q3 "
+        f"FROM (SELECT v, row_number() OVER (ORDER BY v) AS rn, count(*) OVER () AS n "
+        f"FROM (SELECT {x} AS v FROM {table}) WHERE v IS NOT NULL)"
+    )
+
+
+READS_QUARTILE_FENCES_SQL = (
+    "SELECT column_name, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, "
+    "q3 + 1.5 * (q3 - q1) AS upper_fence FROM ("
+    + " UNION ALL ".join(
+        f"SELECT * FROM (SELECT '{c}' AS column_name) LEFT JOIN ({_quartiles('seq_reads', c)}) USING (column_name)"
+        for c in _NUMERIC
+    )
+    + ")"
+)
+
+_READS_COLS = "sequence_id, sequence, experiment_type, dataset_name, reads, signal_to_noise, SN_filter, upload_id"
+
+READS_SELECT_SQL = "SELECT sequence_id, reads, signal_to_noise FROM seq_reads"
+READS_DROP_SEQUENCE_SQL = "SELECT sequence_id, experiment_type, dataset_name, reads, signal_to_noise, SN_filter, upload_id FROM seq_reads"
+READS_RENAME_READS_SQL = (
+    "SELECT sequence_id, sequence, experiment_type, dataset_name, reads AS read_count, signal_to_noise, SN_filter, upload_id FROM seq_reads"
+)
+READS_FILTER_EQUALS_SQL = f"SELECT {_READS_COLS} FROM seq_reads WHERE experiment_type = 'acyl_map'"
+READS_FILTER_GREATER_THAN_SQL = f"SELECT {_READS_COLS} FROM seq_reads WHERE reads > 16"
+READS_FILTER_LESS_THAN_SQL = f"SELECT {_READS_COLS} FROM seq_reads WHERE signal_to_noise < 1.5 AND NOT isnan(signal_to_noise)"
+READS_FILTER_EXPRESSION_SQL = f"SELECT {_READS_COLS} FROM seq_reads WHERE reads > 100 AND signal_to_noise > 0.5"
+READS_FILL_SIGNAL_SQL = (
+    "SELECT sequence_id, sequence, experiment_type, dataset_name, reads, "
+    "CASE WHEN signal_to_noise IS NULL OR isnan(signal_to_noise) THEN 0.0 ELSE signal_to_noise END AS signal_to_noise, "
+    "SN_filter, upload_id FROM seq_reads"
+)
+READS_FILL_UNKNOWN_SQL = (
+    "SELECT coalesce(sequence_id, 'UNKNOWN') AS sequence_id, coalesce(sequence, 'UNKNOWN') AS sequence, "
+    "coalesce(experiment_type, 'UNKNOWN') AS experiment_type, coalesce(dataset_name, 'UNKNOWN') AS dataset_name, "
+    "reads, signal_to_noise, SN_filter, upload_id FROM seq_reads"
+)
+READS_IMPUTE_MEAN_SQL = (
+    "SELECT sequence_id, sequence, experiment_type, dataset_name, "
+    "coalesce(reads, trunc(m_r)::INTEGER) AS reads, "
+    "CASE WHEN signal_to_noise IS NULL OR isnan(signal_to_noise) THEN coalesce(m_s, signal_to_noise) ELSE signal_to_noise END AS signal_to_noise, "
+    "coalesce(SN_filter, trunc(m_f)::INTEGER) AS SN_filter, upload_id FROM seq_reads, "
+    f"(SELECT avg(reads) AS m_r, avg({_present('signal_to_noise')}) AS m_s, avg(SN_filter) AS m_f FROM seq_reads)"
+)
+READS_DROPNA_SIGNAL_SQL = f"SELECT {_READS_COLS} FROM seq_reads WHERE signal_to_noise IS NOT NULL AND NOT isnan(signal_to_noise)"
+READS_WITH_SEQUENCE_LENGTH_SQL = f"SELECT {_READS_COLS}, length(sequence)::INTEGER AS sequence_length FROM seq_reads"
+READS_COUNT_BY_EXPERIMENT_SQL = "SELECT experiment_type, count(*) AS count FROM seq_reads GROUP BY experiment_type"
+READS_TABLE_AGGREGATES_SQL = (
+    f"SELECT count(*) AS row_count, sum(reads)::BIGINT AS reads_sum, max({_present('signal_to_noise')}) AS signal_to_noise_max FROM seq_reads"
+)
+READS_ORDER_BY_READS_SQL = f"SELECT {_READS_COLS} FROM seq_reads ORDER BY reads ASC NULLS FIRST"
+READS_DEDUPE_SQL = f"SELECT {_READS_COLS}, count(*) AS copies FROM seq_reads GROUP BY ALL"
+
+_STATS = f"(SELECT avg({_present('{c}')}) AS m, stddev_samp({_present('{c}')}) AS s FROM seq_reads)"
+
+READS_MEAN_NORMALIZATION_SQL = (
+    f"SELECT {_READS_COLS}, ({_present('signal_to_noise')} - m) / s AS signal_to_noise_normalized "
+    f"FROM seq_reads, {_STATS.format(c='signal_to_noise')}"
+)
+READS_ZSCORE_VALUES_SQL = (
+    f"SELECT CASE WHEN s > 0 THEN (reads - m) / s END AS reads FROM seq_reads, {_STATS.format(c='reads')}"
+)
+READS_NORMALIZE_FIXED_SQL = (
+    f"SELECT {_READS_COLS}, (reads - m) / 10.0 AS reads_normalized FROM seq_reads, (SELECT avg(reads) AS m FROM seq_reads)"
+)
+READS_STANDARD_SCALE_SQL = (
+    "SELECT sequence_id, sequence, experiment_type, dataset_name, reads, "
+    f"CASE WHEN p = 0 THEN CASE WHEN v IS NOT NULL THEN 0.0 END ELSE (v - m) / p END AS signal_to_noise, SN_filter, upload_id "
+    f"FROM (SELECT *, {_present('signal_to_noise')} AS v FROM seq_reads), "
+    f"(SELECT avg({_present('signal_to_noise')}) AS m, stddev_pop({_present('signal_to_noise')}) AS p FROM seq_reads)"
+)
+READS_MIN_MAX_SCALE_SQL = (
+    f"SELECT {_READS_COLS}, CASE WHEN hi = lo THEN CASE WHEN reads IS NOT NULL THEN 0.5 END "
+    "ELSE (reads - lo) / (hi - lo) END AS reads_scaled FROM seq_reads, "
+    "(SELECT min(reads)::DOUBLE AS lo, max(reads)::DOUBLE AS hi FROM seq_reads)"
+)
+READS_CATEGORICAL_ENCODING_SQL = (
+    f"SELECT {_READS_COLS}, d.idx AS experiment_type_index FROM seq_reads LEFT JOIN "
+    "(SELECT experiment_type AS label, (row_number() OVER (ORDER BY count(*) DESC, experiment_type::BLOB) - 1)::DOUBLE AS idx "
+    "FROM seq_reads WHERE experiment_type IS NOT NULL GROUP BY experiment_type) d ON seq_reads.experiment_type = d.label"
+)
+READS_DETECT_OUTLIERS_SQL = (
+    f"SELECT {_READS_COLS}, ("
+    "CASE WHEN reads < fr.q1 - 1.5 * (fr.q3 - fr.q1) OR reads > fr.q3 + 1.5 * (fr.q3 - fr.q1) THEN 1 ELSE 0 END + "
+    "CASE WHEN NOT isnan(signal_to_noise) AND (signal_to_noise < fs.q1 - 1.5 * (fs.q3 - fs.q1) "
+    "OR signal_to_noise > fs.q3 + 1.5 * (fs.q3 - fs.q1)) THEN 1 ELSE 0 END)::INTEGER AS total_outliers "
+    f"FROM seq_reads, ({_quartiles('seq_reads', 'reads')}) fr, ({_quartiles('seq_reads', 'signal_to_noise')}) fs"
+)
+READS_ZSCORE_PER_DATASET_SQL = (
+    "SELECT sequence_id, r.dataset_name, upload_id, reads, CASE WHEN s <> 0 THEN (reads - m) / s END AS reads_normalized "
+    "FROM seq_reads r JOIN (SELECT dataset_name, avg(reads) AS m, stddev_samp(reads) AS s FROM seq_reads GROUP BY dataset_name) g "
+    "ON r.dataset_name IS NOT DISTINCT FROM g.dataset_name"
+)
+
+PLATE_WELLS_FEATURES_SQL = (
+    "SELECT well_id, [" + ", ".join(
+        f"CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END" for c in ("temperature_c", "absorbance", "cell_count")
+    ) + "] AS features FROM plate_wells"
+)
+
+PEOPLE_CAST_AGE_SQL = (
+    "SELECT name, CASE WHEN regexp_matches(age, '^ *[+-]?[0-9]+(\\.[0-9]+)? *$') "
+    "THEN TRY_CAST(regexp_extract(age, '^ *([+-]?[0-9]+)', 1) AS INTEGER) END AS age FROM people"
+)
+
+UPLOADS_LATEST_SQL = (
+    "SELECT user_name, dataset, arg_max(upload_id, (uploaded_at, upload_id)) AS current_upload_id, "
+    "max(uploaded_at) AS current_uploaded_at, min(uploaded_at) AS first_uploaded_at, count(*) AS uploads "
+    "FROM uploads GROUP BY user_name, dataset"
+)
+UPLOADS_PER_USER_MONTH_SQL = (
+    "SELECT user_name, date_trunc('month', (uploaded_at AT TIME ZONE 'UTC'))::DATE AS month, count(*) AS uploads, "
+    "count(DISTINCT dataset) AS datasets, sum(size_bytes)::BIGINT AS bytes FROM uploads GROUP BY ALL"
+)
+UPLOADS_QUALITY_SQL = (
+    "SELECT u.upload_id, u.user_name, u.dataset, coalesce(rows, 0) AS rows, coalesce(rows - distinct_rows, 0) AS duplicate_rows, "
+    "coalesce(null_reads, 0) AS null_reads, coalesce(zero_reads, 0) AS zero_reads, coalesce(negative_reads, 0) AS negative_reads, "
+    "coalesce(missing_signal, 0) AS missing_signal, coalesce(ids, 0) AS distinct_sequence_ids FROM uploads u LEFT JOIN ("
+    "SELECT upload_id, count(*) AS rows, count(*) FILTER (reads IS NULL) AS null_reads, count(*) FILTER (reads = 0) AS zero_reads, "
+    "count(*) FILTER (reads < 0) AS negative_reads, count(*) FILTER (signal_to_noise IS NULL OR isnan(signal_to_noise)) AS missing_signal, "
+    "count(DISTINCT sequence_id) AS ids FROM seq_reads GROUP BY upload_id) a USING (upload_id) LEFT JOIN ("
+    f"SELECT upload_id, count(*) AS distinct_rows FROM (SELECT DISTINCT {_READS_COLS} FROM seq_reads) GROUP BY upload_id) d USING (upload_id)"
+)
+
+LANDING_NOTIFICATIONS_SQL = (
+    "SELECT bucket, generation, min(file_name) AS file_name, min(size_bytes) AS size_bytes, min(written_at) AS written_at, "
+    "min(delivered_at) AS first_delivered_at, count(*) AS deliveries, "
+    "(epoch_us(min(delivered_at)) - epoch_us(min(written_at))) / 1e6 AS delay_seconds FROM landing_events GROUP BY bucket, generation"
+)
+LANDING_ADMITTED_FILES_SQL = (
+    "SELECT bucket, generation, min(file_name) AS file_name, 'Out_' || min(file_name) AS output_name, min(written_at) AS written_at "
+    "FROM landing_events WHERE contains(lower(replace(file_name, '\u0130', 'i\u0307')), 'input') GROUP BY bucket, generation"
+)
+# Unicode lower case maps the dotted capital I (U+0130) to 'i' plus a combining dot (U+0307);
+# the replace states that mapping, which DuckDB's lower() does not apply.
