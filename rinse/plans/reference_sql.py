@@ -184,3 +184,11 @@ LANDING_ADMITTED_FILES_SQL = (
 )
 # Unicode lower case maps the dotted capital I (U+0130) to 'i' plus a combining dot (U+0307);
 # the replace states that mapping, which DuckDB's lower() does not apply.
+
+READS_CURRENT_SQL = (
+    "SELECT DISTINCT user_name, dataset, sequence_id, sequence, experiment_type, dataset_name, reads, signal_to_noise, "
+    "SN_filter, upload_id FROM (SELECT r.*, u.user_name, u.dataset, u.uploaded_at, "
+    "max((u.uploaded_at, r.upload_id)) OVER (PARTITION BY u.user_name, u.dataset, r.sequence_id) AS latest "
+    "FROM seq_reads r JOIN uploads u USING (upload_id) WHERE r.sequence_id IS NOT NULL) "
+    "WHERE (uploaded_at, upload_id) = latest"
+)

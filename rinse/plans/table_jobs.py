@@ -292,3 +292,12 @@ def reads_single_csv_export(spark: SparkSession, root: str) -> DataFrame:
     from rinse.session import scratch_path
 
     return single_csv_export(_reads(spark, root), scratch_path(spark, "reads-export"))
+
+
+def reads_current_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every upload, in time order, into a current-reads table in the shared checkpoint folder."""
+    from rinse.plans.current_reads import CurrentReadsStore, merge_in_time_order
+    from rinse.session import scratch_path
+
+    store = CurrentReadsStore(spark, scratch_path(spark, "current-reads"))
+    return merge_in_time_order(store, _reads(spark, root), read_table(spark, root, "uploads"))

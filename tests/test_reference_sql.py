@@ -50,6 +50,7 @@ CASES = {
     "assemble_features": (jobs.plate_wells_features, sql.PLATE_WELLS_FEATURES_SQL),
     "cast_age": (jobs.people_cast_age, sql.PEOPLE_CAST_AGE_SQL),
     "latest_upload": (jobs.uploads_latest, sql.UPLOADS_LATEST_SQL),
+    "current_reads": (jobs.reads_current_upsert, sql.READS_CURRENT_SQL),
     "uploads_per_user_month": (jobs.uploads_per_user_month, sql.UPLOADS_PER_USER_MONTH_SQL),
     "upload_quality": (jobs.uploads_quality, sql.UPLOADS_QUALITY_SQL),
     "notification_log": (jobs.landing_notifications, sql.LANDING_NOTIFICATIONS_SQL),
