@@ -192,3 +192,122 @@ READS_CURRENT_SQL = (
     "FROM seq_reads r JOIN uploads u USING (upload_id) WHERE r.sequence_id IS NOT NULL) "
     "WHERE (uploaded_at, upload_id) = latest"
 )
+
+# White space as Python's str.strip() sees it, spelled out for RE2.
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+_CLEAN = (
+    f"array_to_string(list_filter(list_transform(string_split(value, ','), lambda f: {_strip('f')}), "
+    "lambda f: f <> 'NaN'), ',')"
+)
+
+LANDING_CLEAN_LINES_SQL = f"SELECT generation, line_no, {_CLEAN} AS value FROM landing_lines"
+
+LANDING_FILE_SUMMARY_SQL = (
+    "SELECT generation, count(*) AS lines, "
+    f"sum(len(list_filter(list_transform(string_split(value, ','), lambda f: {_strip('f')}), lambda f: f = 'NaN')))::BIGINT AS nan_fields, "
+    f"count(*) FILTER ({_CLEAN} = '') AS empty_lines, max(length(value))::INTEGER AS max_length "
+    "FROM landing_lines GROUP BY generation"
+)
+
+_FIELD = '''(?:^|,)(\\s*"(?:[^"]|"")*"\\s*|[^,]*)'''
+
+
+def _unquote(f: str) -> str:
+    s = _strip(f)
+    return (
+        f"CASE WHEN length({s}) >= 2 AND starts_with({s}, '\"') AND ends_with({s}, '\"') "
+        f"THEN {_strip(f'replace({s}[2:length({s}) - 1], chr(34) || chr(34), chr(34))')} ELSE {s} END"
+    )
+
+
+def _field(i: int) -> str:
+    return f"CASE WHEN f[{i}] IN ('', 'NaN', 'nan', 'NULL', 'N/A') THEN NULL ELSE f[{i}] END"
+
+
+LANDING_PARSED_READS_SQL = (
+    "SELECT generation, line_no, err AS error, "
+    "CASE WHEN err IS NULL THEN f1 END AS sequence_id, CASE WHEN err IS NULL THEN f2 END AS experiment_type, "
+    "CASE WHEN err IS NULL THEN TRY_CAST(f3 AS INTEGER) END AS reads, "
+    "CASE WHEN err IS NULL THEN TRY_CAST(f4 AS DOUBLE) END AS signal_to_noise, CASE WHEN err IS NULL THEN f5 END AS comment "
+    "FROM (SELECT *, CASE WHEN len(f) <> 5 THEN 'field_count' "
+    "WHEN f3 IS NOT NULL AND (NOT regexp_full_match(f3, '[+-]?[0-9]+') OR TRY_CAST(f3 AS INTEGER) IS NULL) THEN 'bad_reads' "
+    "WHEN f4 IS NOT NULL AND NOT regexp_full_match(f4, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN 'bad_signal' END AS err "
+    f"FROM (SELECT *, {_field(1)} AS f1, {_field(2)} AS f2, {_field(3)} AS f3, {_field(4)} AS f4, {_field(5)} AS f5 "
+    f"FROM (SELECT generation, line_no, list_transform(regexp_extract_all(value, '{_FIELD}', 1), lambda x: {_unquote('x')}) AS f "
+    "FROM landing_lines WHERE line_no > 0)))"
+)
+
+PEOPLE_SAMPLE_RECIPE_SQL = (
+    "WITH cast_age AS (SELECT CASE WHEN regexp_full_match(a, ' *[+-]?[0-9]+(\\.[0-9]+)? *') "
+    "THEN TRY_CAST(regexp_extract(a, '^ *([+-]?[0-9]+)', 1) AS INTEGER) END AS Age "
+    "FROM (SELECT coalesce(age, '0') AS a FROM people WHERE age > '30')) "
+    "SELECT Age, (Age - m) / 10.0 AS Age_normalized FROM cast_age, (SELECT avg(Age) AS m FROM cast_age) WHERE Age IS NOT NULL"
+)
+
+
+def _text_at(e: str, path: str) -> str:
+    return f"CASE WHEN json_type({e}, '{path}') = 'VARCHAR' THEN json_extract_string({e}, '{path}') END"
+
+
+_SHAPED = (
+    "SELECT recipe_id, body, CASE "
+    "WHEN json_type(body) = 'OBJECT' AND json_exists(body, '$.transformations') THEN 'wrapped' "
+    "WHEN json_type(body) = 'OBJECT' THEN 'map' "
+    "WHEN json_type(body) = 'ARRAY' AND json_type(body, '$[0]') = 'OBJECT' AND json_exists(body, '$[0].type') THEN 'typed' "
+    "WHEN json_type(body) = 'ARRAY' AND json_type(body, '$[0]') = 'OBJECT' AND json_exists(body, '$[0].columnName') THEN 'form' "
+    "WHEN json_type(body) = 'ARRAY' THEN 'list' END AS shape FROM recipes WHERE body IS NOT NULL AND json_valid(body)"
+)
+_COLUMN = "CASE " + " ".join(
+    f"WHEN json_exists(e, '$.{k}') THEN {_text_at('e', f'$.{k}')}" for k in ("column", "columnName", "old_name", "old_column")
+) + " END"
+_ELEMENTS = (
+    "SELECT recipe_id, shape, rule_no, json_type(e) = 'OBJECT' AS is_object, "
+    f"CASE WHEN shape = 'typed' THEN {_text_at('e', '$.type')} WHEN json_exists(e, '$.operation') THEN {_text_at('e', '$.operation')} "
+    f"ELSE {_text_at('e', '$.type')} END AS operation, {_COLUMN} AS \"column\" FROM ("
+    "SELECT recipe_id, shape, i AS rule_no, json_extract(arr, '$[' || i || ']') AS e FROM ("
+    "SELECT recipe_id, shape, arr, unnest(range(json_array_length(arr)::BIGINT)) AS i FROM ("
+    "SELECT recipe_id, shape, CASE WHEN shape = 'wrapped' THEN json_extract(body, '$.transformations') ELSE body END AS arr "
+    "FROM shaped WHERE shape <> 'map' AND json_type(CASE WHEN shape = 'wrapped' THEN json_extract(body, '$.transformations') ELSE body END) = 'ARRAY')))"
+    " UNION ALL "
+    "SELECT recipe_id, shape, rule_no, true AS is_object, "
+    "CASE WHEN json_type(body, '$.\"' || k || '\"') = 'VARCHAR' THEN json_extract_string(body, '$.\"' || k || '\"') END AS operation, "
+    "k AS \"column\" FROM (SELECT recipe_id, shape, body, unnest(json_keys(body)) AS k, "
+    "unnest(range(len(json_keys(body)))) AS rule_no FROM shaped WHERE shape = 'map')"
+)
+_RULES_CTE = f"WITH shaped AS ({_SHAPED}), elements AS ({_ELEMENTS}) "
+
+RECIPES_RULES_SQL = (
+    _RULES_CTE + "SELECT recipe_id, shape, rule_no::INTEGER AS rule_no, operation, \"column\" FROM elements WHERE is_object"
+)
+
+_KNOWN = (
+    "'auto', 'mean_normalization', 'filter', 'rename', 'drop', 'select', 'fillna', 'cast', 'categorical_encoding', "
+    "'detect_outliers', 'log_transformation', 'dropna', 'normalize', 'withColumn', 'groupBy', 'agg', 'orderBy'"
+)
+
+RECIPES_VALIDATION_SQL = (
+    _RULES_CTE
+    + ", per AS (SELECT recipe_id, count(*) FILTER (is_object) AS n, bool_or(NOT is_object) AS non_object, "
+    "min(rule_no) FILTER (is_object AND (operation IS NULL OR CASE WHEN shape = 'typed' THEN operation NOT IN ('filter', 'rename') "
+    f"ELSE operation NOT IN ({_KNOWN}) END)) AS bad FROM elements GROUP BY recipe_id) "
+    "SELECT r.recipe_id, s.shape, CASE WHEN s.shape IS NOT NULL THEN coalesce(per.n, 0) END::INTEGER AS rules, CASE "
+    "WHEN r.body IS NULL THEN 'null_body' WHEN NOT json_valid(r.body) THEN 'not_json' "
+    "WHEN s.shape IS NULL OR coalesce(per.non_object, false) OR (s.shape = 'wrapped' AND json_type(r.body, '$.transformations') <> 'ARRAY') "
+    "THEN 'unknown_shape' WHEN per.bad IS NOT NULL THEN 'unknown_operation' ELSE 'ok' END AS status, "
+    "CASE WHEN r.body IS NOT NULL AND json_valid(r.body) AND s.shape IS NOT NULL AND NOT coalesce(per.non_object, false) "
+    "AND NOT (s.shape = 'wrapped' AND json_type(r.body, '$.transformations') <> 'ARRAY') THEN per.bad END::INTEGER AS first_bad_rule "
+    "FROM recipes r LEFT JOIN shaped s USING (recipe_id) LEFT JOIN per USING (recipe_id)"
+)
+
+RECIPES_OPERATION_USAGE_SQL = (
+    _RULES_CTE
+    + ", current AS (SELECT arg_max(recipe_id, (saved_at, recipe_id)) AS recipe_id FROM recipes GROUP BY user_name, dataset) "
+    "SELECT operation, count(DISTINCT recipe_id) AS recipes, count(*) AS rules FROM elements "
+    "WHERE is_object AND recipe_id IN (SELECT recipe_id FROM current) GROUP BY operation"
+)

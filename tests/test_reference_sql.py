@@ -55,6 +55,13 @@ CASES = {
     "upload_quality": (jobs.uploads_quality, sql.UPLOADS_QUALITY_SQL),
     "notification_log": (jobs.landing_notifications, sql.LANDING_NOTIFICATIONS_SQL),
     "admitted_files": (jobs.landing_admitted_files, sql.LANDING_ADMITTED_FILES_SQL),
+    "clean_lines": (jobs.landing_clean_lines, sql.LANDING_CLEAN_LINES_SQL),
+    "file_summary": (jobs.landing_file_summary, sql.LANDING_FILE_SUMMARY_SQL),
+    "parsed_reads": (jobs.landing_parsed_reads, sql.LANDING_PARSED_READS_SQL),
+    "people_recipe": (jobs.people_sample_recipe, sql.PEOPLE_SAMPLE_RECIPE_SQL),
+    "recipe_rules": (jobs.recipes_rules, sql.RECIPES_RULES_SQL),
+    "recipe_validation": (jobs.recipes_validation, sql.RECIPES_VALIDATION_SQL),
+    "operation_usage": (jobs.recipes_operation_usage, sql.RECIPES_OPERATION_USAGE_SQL),
 }
 
 
