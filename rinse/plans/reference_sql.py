@@ -127,7 +127,7 @@ READS_MIN_MAX_SCALE_SQL = (
 )
 READS_CATEGORICAL_ENCODING_SQL = (
     f"SELECT {_READS_COLS}, d.idx AS experiment_type_index FROM seq_reads LEFT JOIN "
-    "(SELECT experiment_type AS label, (row_number() OVER (ORDER BY count(*) DESC, experiment_type::BLOB) - 1)::DOUBLE AS idx "
+    "(SELECT experiment_type AS label, (row_number() OVER (ORDER BY count(*) DESC, encode(experiment_type)) - 1)::DOUBLE AS idx "
     "FROM seq_reads WHERE experiment_type IS NOT NULL GROUP BY experiment_type) d ON seq_reads.experiment_type = d.label"
 )
 READS_DETECT_OUTLIERS_SQL = (
