@@ -23,7 +23,7 @@ from rinse.functions.text import clean_line, contains_keyword
 from rinse.operators.lines import output_name
 from rinse.session import materialize
 
-_SEGMENTS = r"^(?:.*?/)?([^/]+)/([0-9]+)/(.+)$"
+_SEGMENTS = r"^([^/]+)/([0-9]+)/(.+)$"
 
 
 def _relative(path_col, landing_dir: str):
@@ -54,8 +54,8 @@ def landed_files(spark: SparkSession, landing_dir: str, *, stream: bool = True)
 
 def file_lines(files: DataFrame) -> DataFrame:
     """Split each file into ``(line_no, value)``; a final line break does not start a line."""
-    body = F.regexp_replace(F.col("text"), r"(\r?\n)$", "")
-    lines = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n", -1))
+    body = F.regexp_replace(F.col("text"), r"\n\z", "")
+    lines = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     return files.select("bucket", "generation", "file_name", F.posexplode(lines).alias("line_no", "value")).withColumn(
         "line_no", F.col("line_no").cast("int")
     )
