@@ -45,11 +45,11 @@ def rank_labels(counts: DataFrame, cids: list[int], sizes: dict[int, tuple[int,
     large = [c for c in cids if c not in small]
     out: dict[int, tuple[DataFrame, bool]] = {}
     if small:
+        # Small dictionaries stay part of the final plan: each is computed once, as
+        # the build side of its broadcast join, and Spark reuses the shared shuffle.
         order = Window.partitionBy("cid").orderBy(F.col("count").desc(), F.col("label").asc())
-        ranked = materialize(
-            counts.where(F.col("cid").isin(small)).select(
-                "cid", "label", (F.row_number().over(order) - 1).cast("double").alias("index")
-            )
+        ranked = counts.where(F.col("cid").isin(small)).select(
+            "cid", "label", (F.row_number().over(order) - 1).cast("double").alias("index")
         )
         for c in small:
             out[c] = (ranked.where(F.col("cid") == c).select("label", "index"), True)

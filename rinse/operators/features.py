@@ -201,15 +201,21 @@ def encode(
     ``counts`` and ``sizes`` may come from an earlier profile of the same rows
     (cid = position in ``keys``), which saves a scan.
     """
-    from rinse.session import materialize
-
     if not keys:
         return df
     if counts is None:
-        counts = materialize(label_counts(df, keys))
+        counts = label_counts(df, keys)
     if sizes is None:
-        stats = counts.groupBy("cid").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("label")).alias("chars")).collect()
-        sizes = {r["cid"]: (int(r["n"]), float(r["chars"] or 0)) for r in stats}
+        # The plan choice needs only the dictionaries' size, so one scan with
+        # HyperLogLog estimates (plus a margin) decides it.
+        aggs = []
+        for i, key in enumerate(keys.values()):
+            aggs += [F.approx_count_distinct(key, 0.05).alias(f"d{i}"), F.avg(F.length(key)).alias(f"l{i}")]
+        row = df.agg(*aggs).first()
+        sizes = {}
+        for i in range(len(keys)):
+            d = int((row[f"d{i}"] or 0) * 1.1) + 1
+            sizes[i] = (d, d * float(row[f"l{i}"] or 0))
     cids = list(range(len(keys)))
     for c in cids:
         sizes.setdefault(c, (0, 0.0))

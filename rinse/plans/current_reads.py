@@ -84,7 +84,10 @@ class CurrentReadsStore:
             combined = combined.unionByName(previous.select(*combined.columns))
         updated = materialize(latest_rows(combined))
         (
-            updated.write.mode("overwrite")
+            # Rebalance by dataset: few files per dataset folder, while adaptive
+            # execution still splits a dataset that holds many rows.
+            updated.hint("rebalance", "user_name", "dataset")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("user_name", "dataset")
             .parquet(self.data_path)

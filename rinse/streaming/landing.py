@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rinse.functions.text import clean_line, contains_keyword
 from rinse.operators.lines import output_name
-from rinse.session import materialize
 
 _SEGMENTS = r"^([^/]+)/([0-9]+)/(.+)$"
 
@@ -73,28 +72,40 @@ def cleaned_admitted_lines(files: DataFrame, keyword: str = "input") -> DataFram
     )
 
 
+def _generations_path(output_dir: str) -> str:
+    # Underscore folders are invisible to readers of the partitioned output.
+    return f"{output_dir.rstrip('/')}/_generations"
+
+
 def _merge_batch(output_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = batch.groupBy("bucket", "output_name").agg(F.max("generation").alias("generation"))
-        incoming = batch.join(newest, ["bucket", "output_name", "generation"])
+        batch = batch.persist()
         try:
-            stored = spark.read.parquet(output_dir)
-        except Exception:
-            stored = None
-        if stored is not None:
-            keys = stored.groupBy("bucket", "output_name").agg(F.max("generation").alias("stored_generation"))
-            # Keep an incoming generation only when it is at least the stored one.
-            incoming = incoming.join(keys, ["bucket", "output_name"], "left").where(
-                F.col("stored_generation").isNull() | (F.col("generation") >= F.col("stored_generation"))
-            ).drop("stored_generation")
-        incoming = materialize(incoming)
-        (
-            incoming.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "output_name")
-            .parquet(output_dir)
-        )
+            newest = batch.groupBy("bucket", "output_name").agg(F.max("generation").alias("generation"))
+            try:
+                stored = spark.read.parquet(_generations_path(output_dir)).groupBy("bucket", "output_name").agg(
+                    F.max("generation").alias("stored_generation")
+                )
+                # Keep an incoming generation only when it is at least the stored one.
+                newest = newest.join(stored, ["bucket", "output_name"], "left").where(
+                    F.col("stored_generation").isNull() | (F.col("generation") >= F.col("stored_generation"))
+                ).drop("stored_generation")
+            except Exception:
+                pass
+            winners = newest.persist()
+            incoming = batch.join(winners, ["bucket", "output_name", "generation"], "left_semi")
+            (
+                incoming.hint("rebalance", "bucket", "output_name")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket", "output_name")
+                .parquet(output_dir)
+            )
+            winners.write.mode("overwrite").parquet(f"{_generations_path(output_dir)}/batch={batch_id}")
+            winners.unpersist()
+        finally:
+            batch.unpersist()
 
     return merge
 
