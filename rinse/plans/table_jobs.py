@@ -301,3 +301,11 @@ def reads_current_upsert(spark: SparkSession, root: str) -> DataFrame:
 
     store = CurrentReadsStore(spark, scratch_path(spark, "current-reads"))
     return merge_in_time_order(store, _reads(spark, root), read_table(spark, root, "uploads"))
+
+
+def reads_auto_clean_per_upload(spark: SparkSession, root: str) -> DataFrame:
+    """Automatic cleaning of every upload's reads with that upload's own statistics."""
+    from rinse.plans.auto_grouped import auto_clean_by_group
+
+    reads = _reads(spark, root).join(read_table(spark, root, "uploads").select("upload_id"), "upload_id", "left_semi")
+    return auto_clean_by_group(reads, "upload_id")
