@@ -146,3 +146,23 @@ def lenient_cast(c: Column, source: T.DataType, target: T.DataType) -> Column:
     if is_float(source) and is_integral(target):
         return F.when(~F.isnan(c), c.try_cast(target))
     return c.try_cast(target)
+
+
+def sql_expression(text: str) -> Column:
+    """A column from SQL expression text, parsed now so that bad text fails before any job.
+
+    ``F.expr`` defers parsing until the plan is analysed; the session's parser
+    checks the syntax immediately and raises ``ValueError`` on failure.
+    """
+    from pyspark.sql import SparkSession
+
+    if not isinstance(text, str) or not text.strip():
+        raise ValueError("expression is empty")
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        try:
+            spark._jsparkSession.sessionState().sqlParser().parseExpression(text)
+        except Exception as exc:  # the JVM ParseException arrives wrapped by py4j
+            message = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+            raise ValueError(f"cannot parse {text!r}: {message}") from None
+    return F.expr(text)

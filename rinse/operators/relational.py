@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from decimal import Decimal, InvalidOperation
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +21,7 @@ from rinse.functions.columns import (
     is_string,
     lenient_cast,
     parse_type,
+    sql_expression,
 )
 from rinse.operators.errors import RuleError
 from rinse.operators.profile import aggregate_expr
@@ -71,12 +71,10 @@ def cast_column(df: DataFrame, name: str, type_name: str) -> DataFrame:
 
 def with_column(df: DataFrame, name: str, expression: str) -> DataFrame:
     """Add ``name`` computed from a SQL expression, or replace it in place."""
-    if not isinstance(expression, str) or not expression.strip():
-        raise RuleError("withColumn needs an expression")
     try:
-        value = F.expr(expression)
-    except PySparkException as exc:
-        raise RuleError(f"cannot parse expression {expression!r}: {exc}") from None
+        value = sql_expression(expression)
+    except ValueError as exc:
+        raise RuleError(f"withColumn: {exc}") from None
     if name in df.columns:
         return df.select(*[value.alias(name) if c == name else column(c) for c in df.columns])
     return df.select(*[column(c) for c in df.columns], value.alias(name))
@@ -89,12 +87,10 @@ def filter_expression(df: DataFrame, condition: str) -> DataFrame:
 
 def predicate(condition: str) -> Column:
     """Parse a SQL predicate now, so that bad text fails before any data is read."""
-    if not isinstance(condition, str) or not condition.strip():
-        raise RuleError("filter needs a condition")
     try:
-        return F.expr(condition)
-    except PySparkException as exc:
-        raise RuleError(f"cannot parse condition {condition!r}: {exc}") from None
+        return sql_expression(condition)
+    except ValueError as exc:
+        raise RuleError(f"filter: {exc}") from None
 
 
 def _number(value) -> int | float | Decimal:
