@@ -51,6 +51,28 @@ def landed_files(spark: SparkSession, landing_dir: str, *, stream: bool = True)
     )
 
 
+def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every line of every landed file as ``(bucket, generation, file_name, value)``.
+
+    Uses the splittable line reader (a large file is read by many tasks); only
+    a line break ends a line, so carriage returns and other separators stay in
+    the value.
+    """
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", True)
+        .text(landing_dir)
+        .select(F.col("_metadata.file_path").alias("path"), "value")
+    )
+    rel = _relative(F.col("path"), landing_dir)
+    return raw.select(
+        F.regexp_extract(rel, _SEGMENTS, 1).alias("bucket"),
+        F.regexp_extract(rel, _SEGMENTS, 2).cast("long").alias("generation"),
+        F.regexp_extract(rel, _SEGMENTS, 3).alias("file_name"),
+        "value",
+    )
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """Split each file into ``(line_no, value)``; a final line break does not start a line."""
     body = F.regexp_replace(F.col("text"), r"\n\z", "")
