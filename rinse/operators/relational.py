@@ -189,15 +189,22 @@ def order_by(df: DataFrame, columns: list[str] | str, direction: str = "ascendin
     """Global sort: ascending with NULLs first by default, descending with NULLs last.
 
     Spark range-partitions the rows by sampled bounds, so the sort is spread over
-    all tasks; writing the result keeps the order only through ``coalesce(1)``
-    (see :func:`rinse.sources.files.write_single_csv`).
+    all tasks. Rows with equal keys may come in any order, so a unique row id
+    breaks ties: the range bounds can then split a value shared by a third of
+    the rows across many tasks instead of sorting it in one. Writing the result
+    keeps the order only through ``coalesce(1)`` (see
+    :func:`rinse.sources.files.write_single_csv`).
     """
     if isinstance(columns, str):
         columns = [columns]
     require(df, *columns)
     desc = str(direction).lower() in ("desc", "descending")
     keys = [column(c).desc_nulls_last() if desc else column(c).asc_nulls_first() for c in columns]
-    return df.orderBy(*keys)
+    tie = "__tie"
+    while tie in df.columns:
+        tie += "_"
+    with_tie = df.withColumn(tie, F.monotonically_increasing_id())
+    return with_tie.orderBy(*keys, F.col(tie)).drop(tie)
 
 
 def dedupe_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:

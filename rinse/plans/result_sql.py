@@ -1,4 +1,4 @@
-"""Reference SQL for the table jobs of :mod:`rinse.plans.table_jobs`.
+"""SQL statements of what the table jobs of :mod:`rinse.plans.table_jobs` return.
 
 Each constant states, over the tables registered as views under their own
 names, what the job of the same name returns. The SQL is written for DuckDB,
@@ -311,3 +311,10 @@ RECIPES_OPERATION_USAGE_SQL = (
     "SELECT operation, count(DISTINCT recipe_id) AS recipes, count(*) AS rules FROM elements "
     "WHERE is_object AND recipe_id IN (SELECT recipe_id FROM current) GROUP BY operation"
 )
+
+PLATE_WELLS_QUALITY_SQL = (
+    "SELECT plate, count(*) AS wells, count(*) FILTER (temperature_c IS NULL OR isnan(temperature_c)) AS missing_temperature, "
+    "count(*) FILTER (CAST(read_at AT TIME ZONE 'UTC' AS DATE) < run_date) AS read_before_run, "
+    "count(*) FILTER (cell_count IS NULL) AS missing_cell_count, count(*) FILTER (cell_count = 0) AS zero_cell_count, "
+    "count(*) FILTER (is_control) AS control_wells FROM plate_wells GROUP BY plate"
+)

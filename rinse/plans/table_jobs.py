@@ -309,3 +309,8 @@ def reads_auto_clean_per_upload(spark: SparkSession, root: str) -> DataFrame:
 
     reads = _reads(spark, root).join(read_table(spark, root, "uploads").select("upload_id"), "upload_id", "left_semi")
     return auto_clean_by_group(reads, "upload_id")
+
+
+def plate_wells_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per plate: wells and dirty values (missing temperatures, early reads, missing or zero counts)."""
+    return uploads.plate_quality_report(read_table(spark, root, "plate_wells"))

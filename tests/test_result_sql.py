@@ -1,4 +1,4 @@
-"""Table jobs agree with their reference SQL, run by DuckDB over the same Parquet files.
+"""Table jobs agree with the SQL statement of their result, run by DuckDB over the same Parquet files.
 
 Runs on the 0.01 scale tables and on the small tables with NULLs, NaNs,
 repeated rows and repeated keys.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from rinse.plans import reference_sql as sql
+from rinse.plans import result_sql as sql
 from rinse.plans import table_jobs as jobs
 
 from .compare import assert_same_rows
@@ -48,6 +48,7 @@ CASES = {
     "detect_outliers": (jobs.reads_detect_outliers, sql.READS_DETECT_OUTLIERS_SQL),
     "per_dataset_zscore": (jobs.reads_zscore_per_dataset, sql.READS_ZSCORE_PER_DATASET_SQL),
     "assemble_features": (jobs.plate_wells_features, sql.PLATE_WELLS_FEATURES_SQL),
+    "plate_quality": (jobs.plate_wells_quality, sql.PLATE_WELLS_QUALITY_SQL),
     "cast_age": (jobs.people_cast_age, sql.PEOPLE_CAST_AGE_SQL),
     "latest_upload": (jobs.uploads_latest, sql.UPLOADS_LATEST_SQL),
     "current_reads": (jobs.reads_current_upsert, sql.READS_CURRENT_SQL),
@@ -75,7 +76,7 @@ def run_sql(root: str, text: str):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, scale, name):
+def test_job_matches_result_sql(spark, data_dir, scale, name):
     job, text = CASES[name]
     root = f"{data_dir}/{scale}"
     got = job(spark, root).collect()

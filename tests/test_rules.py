@@ -21,6 +21,7 @@ def reads(spark):
 
 @pytest.fixture()
 def people(spark):
+    # Made-up people rows for the test.
     return spark.createDataFrame([("a", "4"), ("b", "30"), ("c", "31"), ("d", "100"), ("e", None)], "name string, age string")
 
 

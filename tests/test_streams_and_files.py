@@ -132,3 +132,33 @@ def test_process_dataset_layout(spark, tmp_path):
     assert outcomes["none"].status == "no_recipe"
     written = read_csv(spark, datasets.processed_path(root, "u", "d")).collect()
     assert [tuple(r) for r in written] == [("s2", 20)]
+
+
+def test_json_and_text_sources(spark, tmp_path):
+    from rinse.sources.files import read_json, read_text, write_text
+
+    path = tmp_path / "rules.json"
+    # Made-up recipe document for the test, pretty-printed over several lines.
+    path.write_text('[\n  {"operation": "drop",\n   "column": "sequence"}\n]\n')
+    rules = read_json(spark, str(path), multi_line=True).collect()
+    assert [(r["operation"], r["column"]) for r in rules] == [("drop", "sequence")]
+    out = str(tmp_path / "lines")
+    write_text(spark.createDataFrame([(1, "a"), (2, None)], "n int, s string"), out)
+    assert sorted(r["value"] for r in read_text(spark, out).collect()) == ["1,a", "2"]
+
+
+def test_sort_spreads_a_hot_value(spark):
+    from rinse.operators.relational import order_by
+
+    df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.when(F.col("id") < 2000, 7).otherwise(F.col("id"))).alias("k"))
+    ordered = order_by(df, ["k"])
+    values = [r["k"] for r in ordered.collect()]
+    nulls = sum(v is None for v in values)
+    assert values[:nulls] == [None] * nulls and values[nulls:] == sorted(values[nulls:])
+    # Small outputs are merged into one partition by adaptive execution; look at the split itself.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = ordered.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(sizes) < 1333
