@@ -158,7 +158,7 @@ def test_sort_spreads_a_hot_value(spark):
     # Small outputs are merged into one partition by adaptive execution; look at the split itself.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        sizes = ordered.rdd.glom().map(len).collect()
+        sizes = order_by(df, ["k"]).rdd.glom().map(len).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(sizes) < 1333
