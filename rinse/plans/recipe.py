@@ -14,6 +14,7 @@ columns they add depend on the data.
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,9 @@ from rinse.operators.errors import RuleError
 from rinse.plans.auto import auto_clean
 
 
+log = logging.getLogger(__name__)
+
+
 class RecipeError(ValueError):
     """A recipe that cannot run; ``status`` says why."""
 
@@ -104,6 +108,7 @@ def _canonical(shape: str, item: dict, i: int, strict: bool) -> Rule | None:
         if not isinstance(op, str) or op not in KNOWN_TYPED_OPERATIONS:
             if strict:
                 raise RecipeError("unknown_operation", f"rule {i}: unknown type {op!r}", i)
+            log.warning("skipping rule %d: unknown type %r", i, op)
             return None
         if op == "filter":
             return Rule("filter", {"condition": item.get("condition")})
@@ -112,6 +117,7 @@ def _canonical(shape: str, item: dict, i: int, strict: bool) -> Rule | None:
     if not isinstance(op, str) or op not in KNOWN_OPERATIONS:
         if strict:
             raise RecipeError("unknown_operation", f"rule {i}: unknown operation {op!r}", i)
+        log.warning("skipping rule %d: unknown operation %r", i, op)
         return None
     params = dict(item)
     params.pop("operation", None)

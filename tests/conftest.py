@@ -39,3 +39,8 @@ def data_dir():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
+
+
+@pytest.fixture()
+def reads_like(spark):
+    return spark.createDataFrame([(1, "x")], "a int, b string")

@@ -162,3 +162,19 @@ def test_sort_spreads_a_hot_value(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(sizes) < 1333
+
+
+def test_sorted_result_survives_single_file_write(spark, tmp_path):
+    from rinse.operators.relational import order_by
+
+    df = spark.range(500).select(((F.col("id") * 7919) % 101).cast("int").alias("k")).repartition(5)
+    out = single_csv_export(order_by(df, ["k"]), str(tmp_path / "sorted"), keep_order=True)
+    values = [r["k"] for r in out.collect()]
+    assert values == sorted(values) and len(values) == 500
+
+
+def test_lenient_recipe_skips_unknown_rules(reads_like):
+    from rinse.plans.recipe import apply_recipe
+
+    out = apply_recipe(reads_like, '[{"operation": "explode"}, {"operation": "drop", "column": "b"}]', strict=False)
+    assert out.columns == ["a"]
