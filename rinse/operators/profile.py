@@ -109,10 +109,10 @@ def string_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return _label_profile(df, {n: column(n) for n in names}).orderBy("cid").drop("cid", "present_rows")
 
 
-def approx_string_profile(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.02) -> DataFrame:
+def approx_string_profile(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.0125) -> DataFrame:
     """Exact average length and a HyperLogLog distinct count with relative standard error ``rsd``.
 
-    The default keeps a 5% error bound beyond two standard errors; smaller
+    The default puts a 5% error bound four standard errors out; smaller
     ``rsd`` values cost markedly more per row.
     """
     names = columns or string_columns(df)
