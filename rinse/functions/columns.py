@@ -158,7 +158,8 @@ def sql_expression(text: str) -> Column:
 
     if not isinstance(text, str) or not text.strip():
         raise ValueError("expression is empty")
-    spark = SparkSession.getActiveSession()
+    # The active session is per thread; jobs started from worker threads use the default one.
+    spark = SparkSession.getActiveSession() or SparkSession._instantiatedSession
     if spark is not None:
         try:
             spark._jsparkSession.sessionState().sqlParser().parseExpression(text)
