@@ -6,7 +6,8 @@ uses by default.
 
 Dictionaries are ranked in Spark, never on the driver:
 
-- Small ones (their estimated size is below ``broadcast_bytes``) are ranked with
+- Small ones (their measured size is below ``broadcast_bytes``, by default the
+  session's ``spark.sql.autoBroadcastJoinThreshold``) are ranked with
   one window per column and joined with a broadcast hash join, so the data is
   not shuffled.
 - Large ones are range-sorted across all tasks; each label's index is the
@@ -24,17 +25,25 @@ from pyspark.sql import functions as F
 from rinse.functions.columns import column
 from rinse.session import materialize
 
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = None  # None: the session's spark.sql.autoBroadcastJoinThreshold
 _ROW_OVERHEAD = 48  # bytes per dictionary row beyond the label's characters
 
 
-def rank_labels(counts: DataFrame, cids: list[int], sizes: dict[int, tuple[int, float]], broadcast_bytes: int) -> dict[int, tuple[DataFrame, bool]]:
+def broadcast_limit(spark) -> int:
+    """The session's broadcast-join size limit in bytes (0 when broadcasting is disabled)."""
+    limit = int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    return max(limit, 0)
+
+
+def rank_labels(counts: DataFrame, cids: list[int], sizes: dict[int, tuple[int, float]], broadcast_bytes: int | None) -> dict[int, tuple[DataFrame, bool]]:
     """Rank the labels of the given ``cid`` values of a ``(cid, label, count)`` table.
 
     ``sizes`` gives, per cid, the number of labels and their total length, used
     to decide between the broadcast and the shuffle path. Returns per cid the
     ``(label, index)`` DataFrame and whether it may be broadcast.
     """
+    if broadcast_bytes is None:
+        broadcast_bytes = broadcast_limit(counts.sparkSession)
     small = [c for c in cids if sizes[c][0] * _ROW_OVERHEAD + sizes[c][1] <= broadcast_bytes]
     total_small = sum(sizes[c][0] * _ROW_OVERHEAD + sizes[c][1] for c in small)
     # Joined together the small dictionaries must still fit; otherwise demote the largest.

@@ -178,7 +178,7 @@ def detect_outliers(df: DataFrame, names: list[str] | None = None, *, max_candid
 
 
 def categorical_encoding(
-    df: DataFrame, names: list[str] | str, *, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+    df: DataFrame, names: list[str] | str, *, broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
     """Append ``<c>_index``, the label's frequency rank from 0.0; NULL labels get NULL."""
     if isinstance(names, str):
@@ -194,7 +194,7 @@ def encode(
     *,
     counts: DataFrame | None = None,
     sizes: dict[int, tuple[int, float]] | None = None,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join each key's dictionary index as ``<name>_index``.
 

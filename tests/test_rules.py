@@ -176,3 +176,24 @@ def test_group_by_and_aggregates(spark):
     assert sorted(relational.group_by(df, ["k"]).collect(), key=str) == sorted([("a", 2), (None, 1)], key=str)
     row = relational.aggregate(df, {"n": "count(*)", "top": "max(x)"}).first()
     assert (row["n"], row["top"]) == (3, 2.0)
+
+
+def test_rename_onto_existing_column_is_rejected(reads):
+    with pytest.raises(RuleError):
+        relational.rename_column(reads, "reads", "sequence")
+
+
+def test_case_distinct_names_in_service_session(spark):
+    from rinse.plans.datasets import service_session
+
+    service = service_session(spark)
+    df = service.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "experiment_type string, reads int")
+    # Encoding, then renaming the label column by case only, then encoding again.
+    out = apply_recipe(
+        df,
+        '[{"operation": "categorical_encoding", "column": "experiment_type"},'
+        ' {"operation": "rename", "old_name": "experiment_type", "new_name": "EXPERIMENT_TYPE"},'
+        ' {"operation": "categorical_encoding", "column": "EXPERIMENT_TYPE"}]',
+    )
+    assert out.columns == ["EXPERIMENT_TYPE", "reads", "experiment_type_index", "EXPERIMENT_TYPE_index"]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
