@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -134,6 +135,27 @@ def test_process_dataset_layout(spark, tmp_path):
     assert [tuple(r) for r in written] == [("s2", 20)]
 
 
+def test_process_dataset_keeps_a_sorted_order(spark, tmp_path):
+    root = str(tmp_path)
+    os.makedirs(f"{root}/Raw-Data/u")
+    values = list(range(5000))
+    random.Random(3).shuffle(values)
+    with open(datasets.raw_path(root, "u", "sorted"), "w") as fh:
+        fh.write("sequence_id,reads\n" + "".join(f"s{v},{v % 97}\n" for v in values))
+    with open(datasets.recipe_path(root, "u", "sorted"), "w") as fh:
+        fh.write('[{"operation": "orderBy", "columns": ["reads", "sequence_id"], "direction": "descending"},'
+                 ' {"operation": "filter", "column": "reads", "condition": "greater_than", "value": "3"}]')
+    [outcome] = datasets.process_datasets(spark, root, [("u", "sorted")])
+    assert outcome.status == "ok"
+    [part] = glob.glob(datasets.processed_path(root, "u", "sorted") + "/*.csv")
+    with open(part) as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "sequence_id,reads"
+    got = [(int(r.split(",")[1]), r.split(",")[0]) for r in lines[1:]]
+    assert got == sorted(((v % 97, f"s{v}") for v in values if v % 97 > 3), reverse=True)
+    assert outcome.rows_out == len(got)
+
+
 def test_json_and_text_sources(spark, tmp_path):
     from rinse.sources.files import read_json, read_text, write_text
 
