@@ -156,6 +156,18 @@ def test_process_dataset_keeps_a_sorted_order(spark, tmp_path):
     assert outcome.rows_out == len(got)
 
 
+def test_sorted_output_is_written_in_order_only_when_a_sort_still_holds():
+    from rinse.plans.recipe import parse_recipe
+
+    def keeps(body):
+        return datasets._keeps_sort(parse_recipe(body)[1])
+
+    sort = '{"operation": "orderBy", "columns": ["reads"]}'
+    assert keeps(f'[{sort}, {{"operation": "drop", "column": "x"}}]')
+    assert not keeps(f'[{sort}, {{"operation": "groupBy", "columns": ["reads"], "aggregates": ["count(*)"]}}]')
+    assert not keeps('[{"operation": "drop", "column": "x"}]')
+
+
 def test_json_and_text_sources(spark, tmp_path):
     from rinse.sources.files import read_json, read_text, write_text
 
