@@ -75,7 +75,7 @@ def present(c: Column, dtype: T.DataType) -> Column:
 
 # A whole number written with optional surrounding ASCII spaces, an optional
 # sign and an optional fraction that is discarded: " 42", "-3", "1.9", "07".
-_LENIENT_INTEGER = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *$"
+_LENIENT_INTEGER = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *\z"
 
 _TYPE_ALIASES = {
     "int": T.IntegerType(),

@@ -35,6 +35,11 @@ def broadcast_limit(spark) -> int:
     return max(limit, 0)
 
 
+def fits_broadcast(stats: DataFrame, rows: int) -> bool:
+    """Whether ``rows`` rows of statistics, 16 bytes a value, stay below the session's broadcast limit."""
+    return rows * (_ROW_OVERHEAD + 16 * len(stats.columns)) <= broadcast_limit(stats.sparkSession)
+
+
 def rank_labels(counts: DataFrame, cids: list[int], sizes: dict[int, tuple[int, float]], broadcast_bytes: int | None) -> dict[int, tuple[DataFrame, bool]]:
     """Rank the labels of the given ``cid`` values of a ``(cid, label, count)`` table.
 
@@ -84,7 +89,8 @@ def _distributed_rank(counts: DataFrame) -> DataFrame:
     blocks = positioned.groupBy("cid", "pid").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("start"))
     before = Window.partitionBy("cid").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = materialize(blocks.select("cid", "pid", "start", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
-    return positioned.join(F.broadcast(offsets), ["cid", "pid"]).select(
+    small = fits_broadcast(offsets, offsets.count())
+    return positioned.join(F.broadcast(offsets) if small else offsets, ["cid", "pid"]).select(
         "cid", "label", (F.col("offset") + F.col("pos") - F.col("start")).cast("double").alias("index")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rinse.functions.columns import column, field_type, is_float, is_missing, is_numeric, present
+from rinse.functions.columns import column, field_type, is_numeric, present
 from rinse.operators.dictionary import DEFAULT_BROADCAST_BYTES, join_index, rank_labels
 from rinse.operators.errors import RuleError
 from rinse.operators.profile import fences, label_counts
@@ -227,19 +227,21 @@ def encode(
     return out
 
 
-def one_hot(df: DataFrame, name: str, *, max_labels: int = 1000) -> DataFrame:
-    """Append one 0/1 column ``<name>_<label>`` per label, in label order.
+def one_hot(df: DataFrame, name: str, *, sparse: bool = False) -> DataFrame:
+    """Append one 0/1 column ``<name>_<position>_<label>`` per label, in label order.
 
-    NULL gives zeros in every column. The labels become columns, so their
-    number is checked against ``max_labels`` and the rule fails beyond it.
+    NULL gives zeros in every column. Positions keep names apart that differ
+    only in case, which most tables can't store side by side. For a column with
+    very many labels, ``sparse`` appends a single map from the row's label to 1
+    instead (empty for NULL); no label then reaches the driver.
     """
     require(df, name)
     c = column(name).cast("string")
-    labels = [r[0] for r in df.select(c.alias("l")).where(F.col("l").isNotNull()).distinct().limit(max_labels + 1).collect()]
-    if len(labels) > max_labels:
-        raise RuleError(f"column {name!r} has more than {max_labels} labels; one-hot would add too many columns")
+    if sparse:
+        return _put(df, [(f"{name}_labels", F.when(c.isNotNull(), F.create_map(c, F.lit(1))).otherwise(F.create_map().cast("map<string,int>")))])
+    labels = [r[0] for r in df.select(c.alias("l")).where(F.col("l").isNotNull()).distinct().collect()]
     labels.sort(key=lambda s: s.encode("utf-8"))
-    return _put(df, [(f"{name}_{lab}", F.when(c == F.lit(lab), 1).otherwise(0)) for lab in labels])
+    return _put(df, [(f"{name}_{k}_{label}", F.when(c == F.lit(label), 1).otherwise(0)) for k, label in enumerate(labels)])
 
 
 def assemble_features(df: DataFrame, names: list[str], output: str = "features") -> DataFrame:
@@ -247,11 +249,3 @@ def assemble_features(df: DataFrame, names: list[str], output: str = "features")
     for n in names:
         _numeric(df, n)
     return _put(df, [(output, F.array(*[_value(df, n) for n in names]))])
-
-
-def missing_flag(df: DataFrame, name: str) -> Column:
-    return is_missing(column(name), field_type(df, name))
-
-
-def is_float_column(df: DataFrame, name: str) -> bool:
-    return is_float(field_type(df, name))

@@ -67,8 +67,8 @@ def file_summary(lines: DataFrame) -> DataFrame:
 READ_FIELDS = ["sequence_id", "experiment_type", "reads", "signal_to_noise", "comment"]
 # Field texts that mean "no value".
 NULL_TOKENS = ["", "NaN", "nan", "NULL", "N/A"]
-# One field: a double-quoted part (quotes doubled inside) or anything up to the next comma.
-_FIELD = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,]*)'
+# One field and the comma before it: commas count as text between double quotes.
+_FIELD = r',([^,"]*+(?:"[^"]*+(?:"|\z)[^,"]*+)*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -88,7 +88,7 @@ def parse_read_lines(lines: DataFrame) -> DataFrame:
     first problem (``field_count``, ``bad_reads``, ``bad_signal``) and the typed
     fields are NULL on such lines.
     """
-    fields = F.transform(F.regexp_extract_all(F.col("value"), F.lit(_FIELD), 1), _unquote)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), F.col("value")), F.lit(_FIELD), 1), _unquote)
     parsed = lines.where(F.col("line_no") > 0).select("generation", "line_no", fields.alias("f"))
 
     def field(i: int) -> Column:

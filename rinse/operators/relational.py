@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from rinse.functions.columns import (
     column,
     field_type,
-    is_integral,
     is_numeric,
     is_string,
     lenient_cast,
@@ -221,7 +220,3 @@ def dedupe_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     shuffled once per task.
     """
     return df.groupBy(*[column(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(count_name))
-
-
-def is_whole_number_type(dtype: T.DataType) -> bool:
-    return is_integral(dtype)

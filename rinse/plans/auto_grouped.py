@@ -20,15 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinse.functions.columns import column, field_type, is_missing, is_numeric, is_string, present
+from rinse.operators.dictionary import fits_broadcast
 from rinse.operators.grouped_quantiles import grouped_quantiles
 from rinse.operators.missing import UNKNOWN
 from rinse.operators.profile import CARDINALITY_SHARE, SHORT_TEXT
-from rinse.operators.uploads import BROADCAST_GROUPS
 from rinse.session import materialize
 
 
 def _join_group(df: DataFrame, stats: DataFrame, group: str, rows: int) -> DataFrame:
-    right = F.broadcast(stats) if rows <= BROADCAST_GROUPS else stats
+    right = F.broadcast(stats) if fits_broadcast(stats, rows) else stats
     return df.join(right, df[group].eqNullSafe(right["__g"]), "left").drop("__g")
 
 

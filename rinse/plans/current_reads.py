@@ -13,9 +13,9 @@ adaptive execution instead of landing in one task. Because the rule only asks
 which upload is latest, merging is idempotent and independent of batch order:
 merging an upload twice, or an older upload after a newer one, changes nothing.
 
-:class:`CurrentReadsStore` keeps the table on shared storage, partitioned by
-(user_name, dataset); a merge rewrites only the datasets it touches and then
-records the merged uploads, so a stopped run resumes without losing or
+:class:`CurrentReadsStore` keeps the table on shared storage in a fixed number
+of hash buckets of (user_name, dataset); a merge rewrites only the buckets it
+touches and then records the merged uploads, so a stopped run resumes without losing or
 repeating an upload.
 """
 
@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinse.session import materialize
+from rinse.session import materialize, path_exists
 
 KEY = ["user_name", "dataset", "sequence_id"]
 DATA = ["sequence_id", "sequence", "experiment_type", "dataset_name", "reads", "signal_to_noise", "SN_filter"]
@@ -44,25 +44,19 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return winners.select("user_name", "dataset", *DATA, "upload_id", "uploaded_at").distinct()
 
 
-def current_reads(reads: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The current reads after all uploads, computed in one pass."""
-    return latest_rows(with_upload_info(reads, uploads)).drop("uploaded_at")
-
-
 class CurrentReadsStore:
     """A stored current-reads table that uploads are merged into."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        """``buckets`` must stay the same for the life of a table."""
         self.spark = spark
+        self.buckets = buckets
         self.path = path.rstrip("/")
         self.data_path = f"{self.path}/current"
         self.log_path = f"{self.path}/merged_uploads"
 
     def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:
-            return None
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def merged_uploads(self) -> DataFrame | None:
         return self._read(self.log_path)
@@ -78,18 +72,19 @@ class CurrentReadsStore:
             return 0
         stored = self._read(self.data_path)
         combined = pending.select("user_name", "dataset", *DATA, "upload_id", "uploaded_at")
+        bucket = F.pmod(F.xxhash64("user_name", "dataset"), F.lit(self.buckets)).cast("int")
         if stored is not None:
-            touched = uploads.select("user_name", "dataset").distinct()
-            previous = stored.join(touched, ["user_name", "dataset"], "left_semi")
+            touched = [r[0] for r in uploads.select(bucket).distinct().collect()]
+            previous = stored.where(F.col("bucket").isin(touched))
             combined = combined.unionByName(previous.select(*combined.columns))
         updated = materialize(latest_rows(combined))
         (
-            # Rebalance by dataset: few files per dataset folder, while adaptive
-            # execution still splits a dataset that holds many rows.
-            updated.hint("rebalance", "user_name", "dataset")
+            # Few files per bucket, while adaptive execution still splits one that holds many rows.
+            updated.withColumn("bucket", bucket)
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("user_name", "dataset")
+            .partitionBy("bucket")
             .parquet(self.data_path)
         )
         uploads.write.mode("append").parquet(self.log_path)

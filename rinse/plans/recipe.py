@@ -103,7 +103,7 @@ def parse_recipe(recipe, *, strict: bool = True) -> tuple[str, list[Rule]]:
 
 
 def _canonical(shape: str, item: dict, i: int, strict: bool) -> Rule | None:
-    if shape == "typed":
+    if shape == "typed" and "operation" not in item:
         op = item.get("type")
         if not isinstance(op, str) or op not in KNOWN_TYPED_OPERATIONS:
             if strict:
@@ -242,3 +242,16 @@ TYPED_READS_RULES = [
     {"type": "filter", "condition": "reads > 16"},
     {"type": "rename", "old_column": "reads", "new_column": "read_count"},
 ]
+
+# Preparation of the reads table, one recipe in each shape: drop failed and empty reads, fill
+# gaps, scale the signal, encode the probe kind, count outliers and take logarithms.
+READS_PREPARATION = [
+    [
+        {"operation": "filter", "column": "reads", "condition": "greater_than", "value": "0"},
+        {"operation": "fillna", "column": "experiment_type", "value": "unknown"},
+    ],
+    {"transformations": [{"operation": "mean_normalization", "column": "signal_to_noise"}, {"operation": "categorical_encoding", "column": "experiment_type"}]},
+    [{"type": "filter", "condition": "length(sequence) > 0"}, {"type": "rename", "old_column": "SN_filter", "new_column": "passed"}],
+    [{"columnName": "reads", "operation": "log_transformation", "condition": ""}],
+    {"reads": "detect_outliers"},
+]

@@ -268,8 +268,8 @@ _COLUMN = "CASE " + " ".join(
 ) + " END"
 _ELEMENTS = (
     "SELECT recipe_id, shape, rule_no, json_type(e) = 'OBJECT' AS is_object, "
-    f"CASE WHEN shape = 'typed' THEN {_text_at('e', '$.type')} WHEN json_exists(e, '$.operation') THEN {_text_at('e', '$.operation')} "
-    f"ELSE {_text_at('e', '$.type')} END AS operation, {_COLUMN} AS \"column\" FROM ("
+    f"CASE WHEN json_exists(e, '$.operation') THEN {_text_at('e', '$.operation')} "
+    f"ELSE {_text_at('e', '$.type')} END AS operation, {_COLUMN} AS \"column\", NOT json_exists(e, '$.operation') AS by_type FROM ("
     "SELECT recipe_id, shape, i AS rule_no, json_extract(arr, '$[' || i || ']') AS e FROM ("
     "SELECT recipe_id, shape, arr, unnest(range(json_array_length(arr)::BIGINT)) AS i FROM ("
     "SELECT recipe_id, shape, CASE WHEN shape = 'wrapped' THEN json_extract(body, '$.transformations') ELSE body END AS arr "
@@ -277,7 +277,7 @@ _ELEMENTS = (
     " UNION ALL "
     "SELECT recipe_id, shape, rule_no, true AS is_object, "
     "CASE WHEN json_type(body, '$.\"' || k || '\"') = 'VARCHAR' THEN json_extract_string(body, '$.\"' || k || '\"') END AS operation, "
-    "k AS \"column\" FROM (SELECT recipe_id, shape, body, unnest(json_keys(body)) AS k, "
+    "k AS \"column\", false AS by_type FROM (SELECT recipe_id, shape, body, unnest(json_keys(body)) AS k, "
     "unnest(range(len(json_keys(body)))) AS rule_no FROM shaped WHERE shape = 'map')"
 )
 _RULES_CTE = f"WITH shaped AS ({_SHAPED}), elements AS ({_ELEMENTS}) "
@@ -294,7 +294,7 @@ _KNOWN = (
 RECIPES_VALIDATION_SQL = (
     _RULES_CTE
     + ", per AS (SELECT recipe_id, count(*) FILTER (is_object) AS n, bool_or(NOT is_object) AS non_object, "
-    "min(rule_no) FILTER (is_object AND (operation IS NULL OR CASE WHEN shape = 'typed' THEN operation NOT IN ('filter', 'rename') "
+    "min(rule_no) FILTER (is_object AND (operation IS NULL OR CASE WHEN shape = 'typed' AND by_type THEN operation NOT IN ('filter', 'rename') "
     f"ELSE operation NOT IN ({_KNOWN}) END)) AS bad FROM elements GROUP BY recipe_id) "
     "SELECT r.recipe_id, s.shape, CASE WHEN s.shape IS NOT NULL THEN coalesce(per.n, 0) END::INTEGER AS rules, CASE "
     "WHEN r.body IS NULL THEN 'null_body' WHEN NOT json_valid(r.body) THEN 'not_json' "

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rinse.operators import features, lines, missing, profile, relational, uploads
 from rinse.plans import auto, recipe, recipe_table
+from rinse.session import materialize, scratch_path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -229,7 +230,11 @@ def recipes_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recipes_validation(spark: SparkSession, root: str) -> DataFrame:
-    return recipe_table.validate_recipes(read_table(spark, root, "recipes"))
+    """Judge every saved recipe, and write the rejected ones to a quarantine table in the shared checkpoint folder."""
+    recipes = read_table(spark, root, "recipes")
+    verdicts = materialize(recipe_table.validate_recipes(recipes))
+    recipe_table.write_quarantine(verdicts, recipes, scratch_path(spark, "rejected-recipes"))
+    return verdicts
 
 
 def recipes_operation_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -237,12 +242,11 @@ def recipes_operation_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reads_recipe_per_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the first valid saved recipe that runs on the reads table to the whole table."""
-    from rinse.plans.datasets import first_runnable_recipe
-
+    """Prepare the whole reads table by five recipes, one in each shape that a recipe can have."""
     reads = _reads(spark, root)
-    body = first_runnable_recipe(read_table(spark, root, "recipes"), reads)
-    return recipe.apply_recipe(reads, body)
+    for body in recipe.READS_PREPARATION:
+        reads = recipe.apply_recipe(reads, body)
+    return reads
 
 
 # Uploads
@@ -280,7 +284,11 @@ def landing_file_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_parsed_reads(spark: SparkSession, root: str) -> DataFrame:
-    return lines.parse_read_lines(read_table(spark, root, "landing_lines"))
+    """Parse landed read lines into a typed table and a quarantine table, and return both together."""
+    good, bad = scratch_path(spark, "landed-reads"), scratch_path(spark, "landed-rejects")
+    parsed = lines.parse_read_lines(read_table(spark, root, "landing_lines"))
+    lines.write_parsed_reads(parsed, good, bad)
+    return spark.read.parquet(good).unionByName(spark.read.parquet(bad), allowMissingColumns=True).select(*parsed.columns)
 
 
 # Exports
@@ -289,7 +297,6 @@ def landing_parsed_reads(spark: SparkSession, root: str) -> DataFrame:
 def reads_single_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the reads table as one CSV file in a fresh folder of the shared checkpoint folder."""
     from rinse.plans.file_jobs import single_csv_export
-    from rinse.session import scratch_path
 
     return single_csv_export(_reads(spark, root), scratch_path(spark, "reads-export"))
 
@@ -297,7 +304,6 @@ def reads_single_csv_export(spark: SparkSession, root: str) -> DataFrame:
 def reads_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every upload, in time order, into a current-reads table in the shared checkpoint folder."""
     from rinse.plans.current_reads import CurrentReadsStore, merge_in_time_order
-    from rinse.session import scratch_path
 
     store = CurrentReadsStore(spark, scratch_path(spark, "current-reads"))
     return merge_in_time_order(store, _reads(spark, root), read_table(spark, root, "uploads"))

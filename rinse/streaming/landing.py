@@ -1,7 +1,8 @@
 """Clean landed text files as they arrive.
 
-Files land under ``<landing>/<bucket>/<generation>/<file name>`` (the file name
-may itself contain folders). A file is admitted when its name, in Unicode
+Files land under ``<landing>/bucket=<bucket>/<generation>/name=<file name>``, with
+bucket and name percent-encoded (see :func:`landed_path`): readers skip files
+whose names begin with ``_`` or ``.``, and no part of such a path does. A file is admitted when its name, in Unicode
 lower case, contains ``input``; each admitted file is split into its lines,
 each line is cleaned (see :func:`rinse.functions.text.clean_line`), and the
 lines are stored under the file's output name ``Out_<file name>``.
@@ -15,14 +16,27 @@ one. Replaying a batch after a restart produces the same folders again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rinse.functions.text import clean_line, contains_keyword
 from rinse.operators.lines import output_name
+from rinse.session import path_exists
+
+_SEGMENTS = r"^bucket=([^/]+)/([0-9]+)/name=(.+)$"
+
+
+def landed_path(bucket: str, generation: int, file_name: str) -> str:
+    """Where a written file lands, below the landing folder."""
+    return f"bucket={quote(bucket, safe='')}/{generation}/name={quote(file_name, safe='')}"
+
 
-_SEGMENTS = r"^([^/]+)/([0-9]+)/(.+)$"
+def _part(path: Column, k: int) -> Column:
+    # '+' stands for itself in a path, not for a space.
+    return F.url_decode(F.replace(F.regexp_extract(path, _SEGMENTS, k), F.lit("+"), F.lit("%2B")))
 
 
 def _relative(path_col, landing_dir: str):
@@ -44,9 +58,9 @@ def landed_files(spark: SparkSession, landing_dir: str, *, stream: bool = True)
     )
     rel = _relative(F.col("path"), landing_dir)
     return raw.select(
-        F.regexp_extract(rel, _SEGMENTS, 1).alias("bucket"),
+        _part(rel, 1).alias("bucket"),
         F.regexp_extract(rel, _SEGMENTS, 2).cast("long").alias("generation"),
-        F.regexp_extract(rel, _SEGMENTS, 3).alias("file_name"),
+        _part(rel, 3).alias("file_name"),
         "text",
     )
 
@@ -66,9 +80,9 @@ def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
     rel = _relative(F.col("path"), landing_dir)
     return raw.select(
-        F.regexp_extract(rel, _SEGMENTS, 1).alias("bucket"),
+        _part(rel, 1).alias("bucket"),
         F.regexp_extract(rel, _SEGMENTS, 2).cast("long").alias("generation"),
-        F.regexp_extract(rel, _SEGMENTS, 3).alias("file_name"),
+        _part(rel, 3).alias("file_name"),
         "value",
     )
 
@@ -105,7 +119,7 @@ def _merge_batch(output_dir: str):
         batch = batch.persist()
         try:
             newest = batch.groupBy("bucket", "output_name").agg(F.max("generation").alias("generation"))
-            try:
+            if path_exists(spark, _generations_path(output_dir)):
                 stored = spark.read.parquet(_generations_path(output_dir)).groupBy("bucket", "output_name").agg(
                     F.max("generation").alias("stored_generation")
                 )
@@ -113,8 +127,6 @@ def _merge_batch(output_dir: str):
                 newest = newest.join(stored, ["bucket", "output_name"], "left").where(
                     F.col("stored_generation").isNull() | (F.col("generation") >= F.col("stored_generation"))
                 ).drop("stored_generation")
-            except Exception:
-                pass
             winners = newest.persist()
             incoming = batch.join(winners, ["bucket", "output_name", "generation"], "left_semi")
             (

@@ -67,7 +67,7 @@ def test_typed_filter_and_map_shape(reads):
         ('[{"operation": "explode"}]', "unknown_operation"),
         ('[{"type": "filter", "condition": "reads >"}]', "invalid_rule"),
         ('[{"operation": "filter", "column": "reads", "condition": "greater_than"}]', "invalid_rule"),
-        ('[{"operation": "cast", "column": "reads", "type": "Integer32"}]', "unknown_operation"),
+        ('[{"operation": "cast", "column": "reads", "type": "Integer32"}]', "invalid_rule"),
         ('[{"operation": "drop", "column": "x"}, {"operation": "cast", "column": "reads", "type": "Integer32"}]', "invalid_rule"),
         ('[{"operation": "withColumn", "column": "x", "expression": "length("}]', "invalid_rule"),
     ],

@@ -14,7 +14,7 @@ from rinse.streaming import landing, records
 
 
 def _land(root, bucket, generation, name, lines):
-    path = os.path.join(root, bucket, str(generation), name)
+    path = os.path.join(root, landing.landed_path(bucket, generation, name))
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
@@ -26,10 +26,15 @@ def test_clean_on_arrival(spark, tmp_path):
     _land(land, "b", 10, "inputtest.csv", ["h1,h2", "a , NaN ,b", "NaN,NaN", ""])
     _land(land, "b", 11, "My_Input.csv", ['"x, y",\tz'])
     _land(land, "b", 12, "other.csv", ["a,NaN"])
+    # Readers skip names that begin so, unless the landing layout hides it.
+    _land(land, "_c", 14, "_input+1.csv", ["x"])
+    _land(land, "_c", 15, ".hidden/.input%2.csv", ["y"])
     _land(land, "b", 13, "dir/batch 1/İNPUT.csv", ["q"])
     landing.clean_on_arrival(spark, land, out, ck).awaitTermination()
     first = sorted(tuple(r) for r in landing.read_cleaned_outputs(spark, out).collect())
     assert first == [
+        ("_c", "Out_.hidden/.input%2.csv", 0, "y"),
+        ("_c", "Out__input+1.csv", 0, "x"),
         ("b", "Out_My_Input.csv", 0, '"x,y",z'),
         ("b", "Out_inputtest.csv", 0, "h1,h2"),
         ("b", "Out_inputtest.csv", 1, "a,b"),
@@ -60,15 +65,18 @@ def test_admission_stream_drops_redeliveries(spark, tmp_path):
     t0 = dt.datetime(2026, 1, 1)
     schema = "generation long, bucket string, file_name string, size_bytes long, written_at timestamp, delivered_at timestamp"
     first = [(1, "b", "a_input.csv", 5, t0, t0), (2, "b", "other.csv", 5, t0, t0)]
-    late = [(1, "b", "a_input.csv", 5, t0, t0), (3, "b", "INPUT.csv", 5, t0, t0 + dt.timedelta(days=4))]
+    week = dt.timedelta(days=8)
+    late = [(1, "b", "a_input.csv", 5, t0, t0), (4, "b", "input4.csv", 5, t0 - week, t0 - week), (3, "b", "INPUT.csv", 5, t0, t0 + dt.timedelta(days=4))]
     spark.createDataFrame(first, schema).write.mode("append").parquet(src)
     events_schema = spark.read.parquet(src).schema
     records.admitted_files_stream(spark, src, events_schema, out, ck).awaitTermination()
     spark.createDataFrame(late, schema).write.mode("append").parquet(src)
     records.admitted_files_stream(spark, src, events_schema, out, ck).awaitTermination()
+    copy = [(1, "b", "a_input.csv", 5, t0, t0 + dt.timedelta(days=10))]
+    spark.createDataFrame(copy, schema).write.mode("append").parquet(src)
     records.admitted_files_stream(spark, src, events_schema, out, ck).awaitTermination()
     got = sorted((r["generation"], r["output_name"]) for r in records.read_admitted(spark, out).collect())
-    assert got == [(1, "Out_a_input.csv"), (3, "Out_INPUT.csv")]
+    assert got == [(1, "Out_a_input.csv"), (3, "Out_INPUT.csv"), (4, "Out_input4.csv")]
 
 
 def test_upload_totals_stream_restart(spark, tmp_path):
@@ -178,7 +186,7 @@ def test_json_and_text_sources(spark, tmp_path):
     assert [(r["operation"], r["column"]) for r in rules] == [("drop", "sequence")]
     out = str(tmp_path / "lines")
     write_text(spark.createDataFrame([(1, "a"), (2, None)], "n int, s string"), out)
-    assert sorted(r["value"] for r in read_text(spark, out).collect()) == ["1,a", "2"]
+    assert sorted(r["value"] for r in read_text(spark, out).collect()) == ["1,a", "2,"]
 
 
 def test_sort_spreads_a_hot_value(spark):
