@@ -17,8 +17,7 @@ from rinse.llm.contamination import benchmark_indexes, matches_column
 from rinse.llm.quality import fit_quality, quality_score
 from rinse.llm.simhash import near_duplicate_groups
 from rinse.llm.toxicity import fit_toxicity, toxicity_score
-from rinse.operators.dictionary import broadcast_limit
-from rinse.session import materialize, scratch_path
+from rinse.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,11 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """
     place = F.monotonically_increasing_id()
     groups = near_duplicate_groups(docs.select(place.alias("doc_id"), "text"), bits=3, shingle_words=3)
-    copies = materialize(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")))
-    # 16 bytes a row; Spark shuffles both sides if there are more than the session broadcasts.
-    small = copies.count() * 16 <= broadcast_limit(spark)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
     placed = docs.select(F.struct(*docs.columns).alias("_document"), place.alias("_place"))
-    return placed.join(F.broadcast(copies) if small else copies, F.col("_place") == F.col("_copy"), "left_anti").select("_document.*")
+    return placed.join(copies, F.col("_place") == F.col("_copy"), "left_anti").select("_document.*")
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
