@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinse.llm.byte_bpe import decode_column, encode_column
+from rinse.llm.byte_bpe import round_trip_column
 from rinse.llm.contamination import benchmark_indexes, matches_column
 from rinse.llm.quality import fit_quality, quality_score
 from rinse.llm.simhash import near_duplicate_groups
@@ -55,9 +55,9 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def encode_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """doc_id, n_tokens, ids (four little-endian bytes each) and whether decoding gives the text back."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select("doc_id", "text", encode_column(F.col("text"), ranks).alias("ids"))
-    same = decode_column(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", same.alias("restored"))
+    encoded = docs.select("doc_id", "text", round_trip_column(F.col("text"), ranks).alias("tokens"))
+    same = F.col("tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select("doc_id", (F.length("tokens.ids") / 4).cast("long").alias("n_tokens"), "tokens.ids", same.alias("restored"))
 
 
 STAGES = [

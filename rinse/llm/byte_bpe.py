@@ -91,7 +91,8 @@ def encode_column(text: Column, path: str, pattern: str = PATTERN) -> Column:
         codec = _codec(path, pattern)
         return pd.Series([np.array(codec.encode(t or ""), dtype="<u4").tobytes() for t in texts], dtype=object)
 
-    return encode(text)
+    # Else Spark encodes each text again inside every expression that uses the ids.
+    return encode.asNondeterministic()(text)
 
 
 def decode_column(ids: Column, path: str, pattern: str = PATTERN) -> Column:
@@ -103,3 +104,19 @@ def decode_column(ids: Column, path: str, pattern: str = PATTERN) -> Column:
         return pd.Series([codec.decode(np.frombuffer(p or b"", dtype="<u4").tolist()) for p in packed], dtype=object)
 
     return decode(ids)
+
+
+def round_trip_column(text: Column, path: str, pattern: str = PATTERN) -> Column:
+    """``ids`` as from :func:`encode_column` and ``decoded``, the bytes decoded from them, in one pass over the texts."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        codec = _codec(path, pattern)
+        rows = []
+        for t in texts:
+            ids = codec.encode(t or "")
+            rows.append((np.array(ids, dtype="<u4").tobytes(), codec.decode(ids)))
+        return pd.DataFrame(rows, columns=["ids", "decoded"], dtype=object)
+
+    # Else Spark encodes the texts again for every use of a field.
+    return round_trip.asNondeterministic()(text)

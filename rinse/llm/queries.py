@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinse.llm.byte_bpe import decode_column, encode_column
+from rinse.llm.byte_bpe import round_trip_column
 from rinse.llm.contamination import contaminated_documents
 from rinse.llm.labelled import in_fold
 from rinse.llm.page_text import extract_main_text
@@ -64,9 +64,8 @@ def documents_tokens(spark: SparkSession, root: str, ranks: str | None = None) -
     ``ranks`` is the rank file; by default the multilingual one in the folder TOKENIZER_DIR.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = _table(spark, root, "documents").select("doc_id", encode_column(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.withColumn("decoded", decode_column(F.col("ids"), ranks))
-    return decoded.select(
+    tokens = _table(spark, root, "documents").select("doc_id", round_trip_column(F.col("text"), ranks).alias("tokens"))
+    return tokens.select("doc_id", "tokens.*").select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
