@@ -68,13 +68,13 @@ def rank_labels(counts: DataFrame, cids: list[int], sizes: dict[int, tuple[int,
         for c in small:
             out[c] = (ranked.where(F.col("cid") == c).select("label", "index"), True)
     if large:
-        ranked = _distributed_rank(counts.where(F.col("cid").isin(large)))
+        ranked = distributed_rank(counts.where(F.col("cid").isin(large)))
         for c in large:
             out[c] = (ranked.where(F.col("cid") == c).select("label", "index"), False)
     return out
 
 
-def _distributed_rank(counts: DataFrame) -> DataFrame:
+def distributed_rank(counts: DataFrame) -> DataFrame:
     """Consecutive ranks over a range-sorted table, without a single-task window."""
     sorted_rows = counts.orderBy(F.col("cid").asc(), F.col("count").desc(), F.col("label").asc())
     positioned = materialize(

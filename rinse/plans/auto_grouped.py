@@ -138,8 +138,8 @@ def auto_clean_by_group(df: DataFrame, group: str, *, outliers: bool = True) ->
 
 def _rank_per_group(counts: DataFrame) -> DataFrame:
     """Frequency rank per (group, column) with the same distributed ranking as whole-table dictionaries."""
-    from rinse.operators.dictionary import _distributed_rank
+    from rinse.operators.dictionary import distributed_rank
 
     keyed = counts.select(F.struct("__g", "cid").alias("key"), "label", "count")
-    ranked = _distributed_rank(keyed.withColumnRenamed("key", "cid"))
+    ranked = distributed_rank(keyed.withColumnRenamed("key", "cid"))
     return ranked.select(F.col("cid.__g").alias("__g"), F.col("cid.cid").alias("cid"), "label", "index")

@@ -44,6 +44,39 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return winners.select("user_name", "dataset", *DATA, "upload_id", "uploaded_at").distinct()
 
 
+def merge_report(reads: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per (user_name, dataset), the rows before and after its uploads are merged, and why the others went.
+
+    A row that is lost counts once: it has no ``sequence_id``, else it copies
+    another row, else a later upload of the dataset holds its id. Equal rows
+    collapse first; then one row per id and upload suffices.
+    """
+    distinct = reads.groupBy("upload_id", *DATA).agg(F.count("*").alias("copies"))
+    per_upload = distinct.groupBy("upload_id", "sequence_id").agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct"))
+    per_id = (
+        with_upload_info(per_upload, uploads)
+        .groupBy(*KEY)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("distinct").alias("distinct"),
+            F.max(F.struct("uploaded_at", "upload_id", "distinct"))["distinct"].alias("latest"),
+        )
+    )
+    named = F.col("sequence_id").isNotNull()
+    measures = {
+        "rows_before": F.col("rows"),
+        "rows_after": F.when(named, F.col("latest")),
+        "no_id_rows": F.when(~named, F.col("rows")),
+        "duplicate_rows": F.when(named, F.col("rows") - F.col("distinct")),
+        "replaced_rows": F.when(named, F.col("distinct") - F.col("latest")),
+    }
+    merged = per_id.groupBy("user_name", "dataset").agg(*[F.sum(v).alias(k) for k, v in measures.items()])
+    pairs = uploads.groupBy("user_name", "dataset").agg(F.count("*").alias("uploads"))
+    return pairs.join(merged, ["user_name", "dataset"], "left").select(
+        "user_name", "dataset", "uploads", *[F.coalesce(k, F.lit(0)).alias(k) for k in measures]
+    )
+
+
 class CurrentReadsStore:
     """A stored current-reads table that uploads are merged into."""
 

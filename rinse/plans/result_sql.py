@@ -318,3 +318,47 @@ PLATE_WELLS_QUALITY_SQL = (
     "count(*) FILTER (cell_count IS NULL) AS missing_cell_count, count(*) FILTER (cell_count = 0) AS zero_cell_count, "
     "count(*) FILTER (is_control) AS control_wells FROM plate_wells GROUP BY plate"
 )
+
+_BEST_SPELLING = (
+    "SELECT lower(s) AS folded, arg_min(s, (-n, s)) AS best FROM (SELECT {s} AS s, count(*) AS n FROM seq_reads WHERE {c} IS NOT NULL GROUP BY 1) GROUP BY 1"
+)
+
+READS_MERGED_SPELLINGS_SQL = (
+    "SELECT sequence_id, sequence, e.best AS experiment_type, d.best AS dataset_name, reads, signal_to_noise, SN_filter, upload_id FROM seq_reads "
+    f"LEFT JOIN ({_BEST_SPELLING.format(s=_strip('experiment_type'), c='experiment_type')}) e ON e.folded = lower({_strip('experiment_type')}) "
+    f"LEFT JOIN ({_BEST_SPELLING.format(s=_strip('dataset_name'), c='dataset_name')}) d ON d.folded = lower({_strip('dataset_name')})"
+)
+
+RECIPES_RUN_HISTORY_SQL = (
+    "WITH runs AS (SELECT r.recipe_id, r.user_name, r.dataset, r.saved_at, "
+    "arg_max(u.upload_id, (u.uploaded_at, u.upload_id)) FILTER (u.uploaded_at <= r.saved_at) AS upload_id, "
+    "count(u.upload_id) FILTER (u.uploaded_at > r.saved_at) AS newer_uploads, "
+    "r.recipe_id = (SELECT arg_max(l.recipe_id, (l.saved_at, l.recipe_id)) FROM recipes l WHERE l.user_name = r.user_name AND l.dataset = r.dataset) AS is_last_run "
+    "FROM recipes r LEFT JOIN uploads u ON u.user_name = r.user_name AND u.dataset = r.dataset GROUP BY ALL) "
+    "SELECT recipe_id, user_name, dataset, saved_at, upload_id, "
+    "CASE WHEN upload_id IS NOT NULL THEN (SELECT count(*) FROM seq_reads s WHERE s.upload_id = runs.upload_id) END AS rows_in, "
+    "newer_uploads, is_last_run, is_last_run AND newer_uploads > 0 AS is_outdated FROM runs"
+)
+
+READS_MERGE_REPORT_SQL = (
+    "WITH rows AS (SELECT u.user_name, u.dataset, u.uploaded_at, s.*, row_number() OVER (PARTITION BY s.upload_id, s.sequence_id, s.sequence, s.experiment_type, s.dataset_name, "
+    "s.reads, s.signal_to_noise, s.SN_filter) AS copy FROM seq_reads s JOIN uploads u USING (upload_id)), "
+    "judged AS (SELECT user_name, dataset, CASE WHEN sequence_id IS NULL THEN 'no_id' WHEN copy > 1 THEN 'duplicate' "
+    "WHEN (uploaded_at, upload_id) < max((uploaded_at, upload_id)) OVER (PARTITION BY user_name, dataset, sequence_id) THEN 'replaced' ELSE 'kept' END AS fate FROM rows) "
+    "SELECT u.user_name, u.dataset, any_value(u.n) AS uploads, count(fate) AS rows_before, count(*) FILTER (fate = 'kept') AS rows_after, "
+    "count(*) FILTER (fate = 'no_id') AS no_id_rows, count(*) FILTER (fate = 'duplicate') AS duplicate_rows, count(*) FILTER (fate = 'replaced') AS replaced_rows "
+    "FROM (SELECT user_name, dataset, count(*) AS n FROM uploads GROUP BY ALL) u LEFT JOIN judged j ON j.user_name = u.user_name AND j.dataset = u.dataset GROUP BY ALL"
+)
+
+READS_CLEAN_REUPLOADS_SQL = (
+    "WITH first AS (SELECT user_name, dataset, arg_min(upload_id, (uploaded_at, upload_id)) AS first_upload FROM uploads GROUP BY ALL), "
+    f"stats AS (SELECT upload_id AS first_upload, avg({_present('reads')}) AS rm, stddev_samp({_present('reads')}) AS rs, "
+    f"avg({_present('signal_to_noise')}) AS sm, stddev_samp({_present('signal_to_noise')}) AS ss FROM seq_reads GROUP BY ALL), "
+    "codes AS (SELECT upload_id AS first_upload, label, (row_number() OVER (PARTITION BY upload_id ORDER BY n DESC, label) - 1)::DOUBLE AS code "
+    "FROM (SELECT upload_id, experiment_type AS label, count(*) AS n FROM seq_reads WHERE experiment_type IS NOT NULL GROUP BY ALL)) "
+    "SELECT u.user_name, u.dataset, s.upload_id, s.sequence_id, s.experiment_type, s.reads, s.signal_to_noise, c.code AS experiment_type_index, "
+    f"CASE WHEN rs <> 0 THEN ({_present('s.reads')} - rm) / rs END AS reads_normalized, "
+    f"CASE WHEN ss <> 0 THEN ({_present('s.signal_to_noise')} - sm) / ss END AS signal_to_noise_normalized "
+    "FROM seq_reads s JOIN uploads u USING (upload_id) JOIN first f ON f.user_name = u.user_name AND f.dataset = u.dataset AND f.first_upload <> s.upload_id "
+    "LEFT JOIN stats t ON t.first_upload = f.first_upload LEFT JOIN codes c ON c.first_upload = f.first_upload AND c.label = s.experiment_type"
+)

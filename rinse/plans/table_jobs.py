@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinse.operators import features, lines, missing, profile, relational, uploads
-from rinse.plans import auto, recipe, recipe_table
+from rinse.operators import features, history, labels, lines, missing, profile, relational, uploads
+from rinse.plans import auto, current_reads, recipe, recipe_table, reuploads
 from rinse.session import materialize, scratch_path
 
 
@@ -199,6 +199,11 @@ def plate_wells_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reads_merged_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Probe kinds and library labels in one spelling each, so that encoding doesn't split a category."""
+    return labels.merge_spellings(_reads(spark, root), ["experiment_type", "dataset_name"])
+
+
 # Grouped statistics
 
 
@@ -249,6 +254,11 @@ def reads_recipe_per_dataset(spark: SparkSession, root: str) -> DataFrame:
     return reads
 
 
+def recipes_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """The upload that each saved recipe cleaned, and which outputs are out of date."""
+    return history.recipe_runs(read_table(spark, root, "recipes"), read_table(spark, root, "uploads"), _reads(spark, root))
+
+
 # Uploads
 
 
@@ -303,10 +313,21 @@ def reads_single_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def reads_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every upload, in time order, into a current-reads table in the shared checkpoint folder."""
-    from rinse.plans.current_reads import CurrentReadsStore, merge_in_time_order
+    store = current_reads.CurrentReadsStore(spark, scratch_path(spark, "current-reads"))
+    return current_reads.merge_in_time_order(store, _reads(spark, root), read_table(spark, root, "uploads"))
+
+
+def reads_merge_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset, the rows before and after its uploads are merged, and why the others went."""
+    return current_reads.merge_report(_reads(spark, root), read_table(spark, root, "uploads"))
+
 
-    store = CurrentReadsStore(spark, scratch_path(spark, "current-reads"))
-    return merge_in_time_order(store, _reads(spark, root), read_table(spark, root, "uploads"))
+def reads_clean_reuploads(spark: SparkSession, root: str) -> DataFrame:
+    """Re-uploads encoded and scaled by statistics of each dataset's first upload, stored in the shared checkpoint folder."""
+    reads = _reads(spark, root).select("upload_id", "sequence_id", "experiment_type", "reads", "signal_to_noise")
+    uploaded, path = read_table(spark, root, "uploads"), scratch_path(spark, "first-uploads")
+    reuploads.store_first_statistics(reads, uploaded, "experiment_type", ["reads", "signal_to_noise"], path)
+    return reuploads.clean_reuploads(spark, reads, uploaded, "experiment_type", ["reads", "signal_to_noise"], path)
 
 
 def reads_auto_clean_per_upload(spark: SparkSession, root: str) -> DataFrame:

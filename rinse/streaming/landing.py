@@ -1,161 +1,121 @@
 """Clean landed text files as they arrive.
 
-Files land under ``<landing>/bucket=<bucket>/<generation>/name=<file name>``, with
-bucket and name percent-encoded (see :func:`landed_path`): readers skip files
-whose names begin with ``_`` or ``.``, and no part of such a path does. A file is admitted when its name, in Unicode
-lower case, contains ``input``; each admitted file is split into its lines,
-each line is cleaned (see :func:`rinse.functions.text.clean_line`), and the
-lines are stored under the file's output name ``Out_<file name>``.
+Files land under ``<landing>/bucket=<bucket>/generation=<generation>/name=<file name>``,
+with bucket and name percent-encoded (see :func:`landed_path`): readers skip files
+whose names begin with ``_`` or ``.``, and no part of such a path does. The last part
+may be a file or a folder that holds one. A file is admitted when its name, in
+Unicode lower case, contains ``input``. Each of its lines is cleaned (see
+:func:`rinse.functions.text.clean_line`) and stored under the output name
+``Out_<file name>``.
 
 The output lives outside the landing folder, so outputs never trigger the job
-again. For every (bucket, output name) only the latest generation's lines are
-kept, however late that generation arrives: each batch rewrites just the
-output names it touches, and only when its generation is newer than the stored
-one. Replaying a batch after a restart produces the same folders again.
+again. Each batch adds its lines and the list of its files, in folders named by
+the batch, so a batch that is replayed after a restart replaces its own output.
+For every (bucket, output name) only the latest generation counts, however late
+it arrives: :func:`read_cleaned_outputs` leaves out the lines of earlier ones.
 """
 
 from __future__ import annotations
 
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rinse.functions.text import clean_line, contains_keyword
 from rinse.operators.lines import output_name
-from rinse.session import path_exists
 
-_SEGMENTS = r"^bucket=([^/]+)/([0-9]+)/name=(.+)$"
+FILE = ["bucket", "generation", "file_name"]
+_SEGMENTS = r"/bucket=([^/]+)/generation=([0-9]+)/name=([^/]+)"
 
 
 def landed_path(bucket: str, generation: int, file_name: str) -> str:
     """Where a written file lands, below the landing folder."""
-    return f"bucket={quote(bucket, safe='')}/{generation}/name={quote(file_name, safe='')}"
+    return f"bucket={quote(bucket, safe='')}/generation={generation}/name={quote(file_name, safe='')}"
 
 
-def _part(path: Column, k: int) -> Column:
+def _decoded(text: Column) -> Column:
     # '+' stands for itself in a path, not for a space.
-    return F.url_decode(F.replace(F.regexp_extract(path, _SEGMENTS, k), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _relative(path_col, landing_dir: str):
-    """The file path below the landing folder, with URI escapes undone ('+' kept)."""
-    root = landing_dir.rstrip("/").split(":", 1)[-1]
-    decoded = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
-    return F.substring_index(decoded, root + "/", -1)
+def landed_lines(spark: SparkSession, landing_dir: str, *, stream: bool = False) -> DataFrame:
+    """Every line of every landed file as ``(bucket, generation, file_name, block, value)``.
 
-
-def landed_files(spark: SparkSession, landing_dir: str, *, stream: bool = True) -> DataFrame:
-    """Landed files as ``(bucket, generation, file_name, text)``, one row per file."""
-    reader = spark.readStream if stream else spark.read
-    raw = (
-        reader.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .load(landing_dir)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    )
-    rel = _relative(F.col("path"), landing_dir)
-    return raw.select(
-        _part(rel, 1).alias("bucket"),
-        F.regexp_extract(rel, _SEGMENTS, 2).cast("long").alias("generation"),
-        _part(rel, 3).alias("file_name"),
-        "text",
-    )
-
-
-def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every line of every landed file as ``(bucket, generation, file_name, value)``.
-
-    Uses the splittable line reader (a large file is read by many tasks); only
-    a line break ends a line, so carriage returns and other separators stay in
-    the value.
+    Large files are read by many tasks; ``block`` is where a task's part of the
+    file begins. Only a line break ends a line, so carriage returns and other
+    separators stay in the value.
     """
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", True)
-        .text(landing_dir)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
-    rel = _relative(F.col("path"), landing_dir)
-    return raw.select(
-        _part(rel, 1).alias("bucket"),
-        F.regexp_extract(rel, _SEGMENTS, 2).cast("long").alias("generation"),
-        _part(rel, 3).alias("file_name"),
+    reader = spark.readStream if stream else spark.read
+    lines = reader.option("lineSep", "\n").option("recursiveFileLookup", True).text(landing_dir)
+    path = _decoded(F.col("_metadata.file_path"))
+    return lines.select(
+        _decoded(F.regexp_extract(path, _SEGMENTS, 1)).alias("bucket"),
+        F.regexp_extract(path, _SEGMENTS, 2).cast("long").alias("generation"),
+        _decoded(F.regexp_extract(path, _SEGMENTS, 3)).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
         "value",
     )
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Split each file into ``(line_no, value)``; a final line break does not start a line."""
-    body = F.regexp_replace(F.col("text"), r"\n\z", "")
-    lines = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return files.select("bucket", "generation", "file_name", F.posexplode(lines).alias("line_no", "value")).withColumn(
-        "line_no", F.col("line_no").cast("int")
-    )
-
-
-def cleaned_admitted_lines(files: DataFrame, keyword: str = "input") -> DataFrame:
-    admitted = files.where(contains_keyword(F.col("file_name"), keyword))
-    lines = file_lines(admitted)
-    return lines.select(
-        "bucket",
-        output_name(F.col("file_name")).alias("output_name"),
-        "generation",
-        "line_no",
-        clean_line(F.col("value")).alias("value"),
-    )
+def numbered(lines: DataFrame) -> DataFrame:
+    """Add each line's number in its file, from 0, to lines as :func:`landed_lines` reads them.
 
-
-def _generations_path(output_dir: str) -> str:
-    # Underscore folders are invisible to readers of the partitioned output.
-    return f"{output_dir.rstrip('/')}/_generations"
+    A task reads its block in order, so a line's number is its place in the
+    block plus the lines of the file's earlier blocks.
+    """
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    blocks = placed.groupBy(*FILE, "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy(*FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(*FILE, "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(starts, [*FILE, "block"]).select(*FILE, (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "value")
 
 
-def _merge_batch(output_dir: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+def _store_batch(output_dir: str):
+    def store(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            newest = batch.groupBy("bucket", "output_name").agg(F.max("generation").alias("generation"))
-            if path_exists(spark, _generations_path(output_dir)):
-                stored = spark.read.parquet(_generations_path(output_dir)).groupBy("bucket", "output_name").agg(
-                    F.max("generation").alias("stored_generation")
-                )
-                # Keep an incoming generation only when it is at least the stored one.
-                newest = newest.join(stored, ["bucket", "output_name"], "left").where(
-                    F.col("stored_generation").isNull() | (F.col("generation") >= F.col("stored_generation"))
-                ).drop("stored_generation")
-            winners = newest.persist()
-            incoming = batch.join(winners, ["bucket", "output_name", "generation"], "left_semi")
-            (
-                incoming.hint("rebalance", "bucket", "output_name")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket", "output_name")
-                .parquet(output_dir)
+            name = output_name(F.col("file_name")).alias("output_name")
+            lines = numbered(batch.where("value is not null"))
+            lines.select("bucket", name, "generation", "line_no", clean_line(F.col("value")).alias("value")).write.mode("overwrite").parquet(
+                f"{output_dir.rstrip('/')}/lines/batch={batch_id}"
             )
-            winners.write.mode("overwrite").parquet(f"{_generations_path(output_dir)}/batch={batch_id}")
-            winners.unpersist()
+            batch.select("bucket", name, "generation").distinct().write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/files/batch={batch_id}")
         finally:
             batch.unpersist()
 
-    return merge
+    return store
 
 
 def clean_on_arrival(
-    spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, *, available_now: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    *,
+    notifications: DataFrame | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the arrival job; with ``available_now`` it processes what has landed and stops."""
+    """Start the arrival job; with ``available_now`` it processes what has landed and stops.
+
+    ``notifications`` is a stream of written files (bucket, generation, file_name),
+    repeated or not. Spark doesn't see empty files: with notifications, an empty
+    file also replaces the earlier files of its name.
+    """
     if output_dir.rstrip("/").startswith(landing_dir.rstrip("/") + "/") or output_dir.rstrip("/") == landing_dir.rstrip("/"):
         raise ValueError("outputs must be written outside the landing folder")
-    lines = cleaned_admitted_lines(landed_files(spark, landing_dir))
-    writer = lines.writeStream.foreachBatch(_merge_batch(output_dir)).option("checkpointLocation", checkpoint_dir)
+    arrived = landed_lines(spark, landing_dir, stream=True)
+    if notifications is not None:
+        arrived = arrived.unionByName(notifications.select(*FILE), allowMissingColumns=True)
+    admitted = arrived.where(contains_keyword(F.col("file_name")))
+    writer = admitted.writeStream.foreachBatch(_store_batch(output_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_cleaned_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The stored cleaned lines: bucket, output name, line number and value."""
-    return spark.read.parquet(output_dir).select("bucket", "output_name", "line_no", "value")
+    """The cleaned lines of each output's latest generation: bucket, output name, line number and value."""
+    files, lines = (spark.read.parquet(f"{output_dir.rstrip('/')}/{part}") for part in ("files", "lines"))
+    latest = files.groupBy("bucket", "output_name").agg(F.max("generation").alias("generation"))
+    return lines.join(latest, ["bucket", "output_name", "generation"]).select("bucket", "output_name", "line_no", "value")

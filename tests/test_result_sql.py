@@ -62,6 +62,10 @@ CASES = {
     "people_recipe": (jobs.people_sample_recipe, sql.PEOPLE_SAMPLE_RECIPE_SQL),
     "recipe_rules": (jobs.recipes_rules, sql.RECIPES_RULES_SQL),
     "recipe_validation": (jobs.recipes_validation, sql.RECIPES_VALIDATION_SQL),
+    "merged_spellings": (jobs.reads_merged_spellings, sql.READS_MERGED_SPELLINGS_SQL),
+    "run_history": (jobs.recipes_run_history, sql.RECIPES_RUN_HISTORY_SQL),
+    "merge_report": (jobs.reads_merge_report, sql.READS_MERGE_REPORT_SQL),
+    "clean_reuploads": (jobs.reads_clean_reuploads, sql.READS_CLEAN_REUPLOADS_SQL),
     "operation_usage": (jobs.recipes_operation_usage, sql.RECIPES_OPERATION_USAGE_SQL),
 }
 

@@ -17,7 +17,7 @@ def _land(root, bucket, generation, name, lines):
     path = os.path.join(root, landing.landed_path(bucket, generation, name))
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write("\n".join(lines) + "\n")
+        fh.write("" if lines is None else "\n".join(lines) + "\n")
 
 
 def test_clean_on_arrival(spark, tmp_path):
@@ -53,6 +53,38 @@ def test_clean_on_arrival(spark, tmp_path):
     assert [r["value"] for r in rows] == ["new"]
 
 
+def test_an_empty_newer_file_replaces_the_lines(spark, tmp_path):
+    land, out, ck, notices = (str(tmp_path / n) for n in ("land", "out", "ck", "notices"))
+    schema = "bucket string, generation long, file_name string"
+
+    def run(generation, name, lines):
+        # Made-up landed files for the test; each notification is delivered twice.
+        _land(land, "b", generation, name, lines)
+        spark.createDataFrame([("b", generation, name)] * 2, schema).write.mode("append").parquet(notices)
+        told = spark.readStream.schema(schema).parquet(notices)
+        landing.clean_on_arrival(spark, land, out, ck, notifications=told).awaitTermination()
+        return sorted(tuple(r)[1:] for r in landing.read_cleaned_outputs(spark, out).collect())
+
+    other = ("Out_input2.csv", 0, "x")
+    assert run(1, "input2.csv", ["x"]) == [other]
+    assert run(2, "input.csv", ["a", "b"]) == [("Out_input.csv", 0, "a"), ("Out_input.csv", 1, "b"), other]
+    assert run(3, "input.csv", None) == [other]
+
+
+def test_lines_are_numbered_across_tasks(spark, tmp_path):
+    land = str(tmp_path / "land")
+    _land(land, "b", 1, "input.csv", [f"line {k}" for k in range(5000)])
+    _land(land, "b", 2, "input.csv", ["line 0", "line 1"])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = landing.landed_lines(spark, land)
+        assert lines.select("block").distinct().count() > 5
+        rows = landing.numbered(lines).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 5002 and all(r["value"] == f"line {r['line_no']}" for r in rows)
+
+
 def test_outputs_outside_landing(spark, tmp_path):
     import pytest
 
