@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rinse.functions.columns import column, field_type, is_numeric, present
+from rinse.functions.columns import column, field_type, is_numeric, is_string, present
 from rinse.operators.dictionary import DEFAULT_BROADCAST_BYTES, join_index, rank_labels
 from rinse.operators.errors import RuleError
 from rinse.operators.profile import fences, label_counts
@@ -31,13 +31,17 @@ def _put(df: DataFrame, additions: list[tuple[str, Column]]) -> DataFrame:
 def _numeric(df: DataFrame, name: str) -> T.DataType:
     require(df, name)
     dtype = field_type(df, name)
-    if not is_numeric(dtype):
+    if not is_numeric(dtype) and not is_string(dtype):
         raise RuleError(f"column {name!r} is not numeric")
     return dtype
 
 
 def _value(df: DataFrame, name: str) -> Column:
-    return present(column(name), field_type(df, name)).cast("double")
+    """Present values as doubles. In a text column, as files without values have, text that is no number is missing."""
+    dtype = field_type(df, name)
+    if is_string(dtype):
+        return present(column(name).try_cast("double"), T.DoubleType())
+    return present(column(name), dtype).cast("double")
 
 
 def mean_and_stddev(df: DataFrame, name: str) -> tuple[float | None, float | None]:

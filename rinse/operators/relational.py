@@ -50,16 +50,13 @@ def drop_column(df: DataFrame, name: str) -> DataFrame:
 def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
     """Rename ``old`` to ``new`` in place; an absent ``old`` changes nothing.
 
-    Renaming onto another existing column would leave two columns of one name,
-    so it raises :class:`RuleError`.
+    The renamed column takes the place of another column that has the new name.
     """
     if old not in df.columns:
         return df
     if not isinstance(new, str) or not new:
         raise RuleError(f"rename of {old!r} needs a new name")
-    if new != old and new in df.columns:
-        raise RuleError(f"cannot rename {old!r} to {new!r}: a column of that name exists")
-    return df.select(*[column(c).alias(new) if c == old else column(c) for c in df.columns])
+    return df.select(*[column(c).alias(new) if c == old else column(c) for c in df.columns if c == old or c != new])
 
 
 def cast_column(df: DataFrame, name: str, type_name: str) -> DataFrame:

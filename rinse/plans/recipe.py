@@ -147,6 +147,10 @@ def _check(rule: Rule, i: int) -> None:
             if not isinstance(rule.get("column"), str):
                 raise RuleError("withColumn needs a column name")
             relational.predicate(rule.get("expression"))
+        elif rule.operation == "rename":
+            for name in ("old_name", "new_name"):
+                if not isinstance(rule.get(name), str) or not rule.get(name):
+                    raise RuleError(f"rename needs {name}")
         elif rule.operation == "cast":
             parse_type(rule.get("type"))
         elif rule.operation == "normalize":

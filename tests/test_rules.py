@@ -178,9 +178,10 @@ def test_group_by_and_aggregates(spark):
     assert (row["n"], row["top"]) == (3, 2.0)
 
 
-def test_rename_onto_existing_column_is_rejected(reads):
-    with pytest.raises(RuleError):
-        relational.rename_column(reads, "reads", "sequence")
+def test_rename_onto_existing_column_replaces_it(reads):
+    out = relational.rename_column(reads, "reads", "sequence")
+    assert out.columns == [c if c != "reads" else "sequence" for c in reads.columns if c != "sequence"]
+    assert [r["sequence"] for r in out.collect()] == [r["reads"] for r in reads.collect()]
 
 
 def test_case_distinct_names_in_service_session(spark):

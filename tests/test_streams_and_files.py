@@ -175,6 +175,37 @@ def test_process_dataset_layout(spark, tmp_path):
     assert [tuple(r) for r in written] == [("s2", 20)]
 
 
+def test_process_datasets_without_values_or_with_faults(spark, tmp_path):
+    import pytest
+
+    root, header = str(tmp_path), "sequence_id,reads\n"
+    os.makedirs(f"{root}/Raw-Data/u")
+    # Made-up uploads for the test: only a header, no value in a column, a rename onto a column, a rename without a name.
+    scale = '[{"operation": "mean_normalization", "column": "reads"}]'
+    rename = '[{"operation": "rename", "old_name": "reads", "new_name": "sequence_id"}]'
+    uploads = {
+        "header": (header, scale),
+        "missing": (header + "a,\nb,\n", scale),
+        "onto": (header + "a,1\n", rename),
+        "unnamed": (header + "a,1\n", '[{"operation": "rename", "column": "x"}]'),
+    }
+    for name, (data, body) in uploads.items():
+        with open(datasets.raw_path(root, "u", name), "w") as fh:
+            fh.write(data)
+        with open(datasets.recipe_path(root, "u", name), "w") as fh:
+            fh.write(body)
+    pairs = [("u", name) for name in uploads]
+    got = {o.dataset: (o.status, o.rows_out) for o in datasets.process_datasets(spark, root, pairs)}
+    assert got == {"header": ("ok", 0), "missing": ("ok", 2), "onto": ("ok", 1), "unnamed": ("invalid_recipe", None)}
+    traced = datasets.process_datasets(spark, root, pairs, job=datasets.trace_dataset)
+    assert [o.steps for o in traced] == [[("mean_normalization", 0, 0)], [("mean_normalization", 2, 2)], [("rename", 1, 1)], []]
+    # A recipe whose data is gone is a fault, not an invalid recipe; the other dataset is still written.
+    os.remove(datasets.raw_path(root, "u", "missing"))
+    with pytest.raises(datasets.DatasetsFailed) as fault:
+        datasets.process_datasets(spark, root, [("u", "missing"), ("u", "onto")])
+    assert [o.status for o in fault.value.outcomes] == ["failed", "ok"]
+
+
 def test_process_dataset_keeps_a_sorted_order(spark, tmp_path):
     root = str(tmp_path)
     os.makedirs(f"{root}/Raw-Data/u")
