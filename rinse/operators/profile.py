@@ -139,15 +139,6 @@ def _per_column_pairs(df: DataFrame, names: list[str], stats: list) -> DataFrame
     return aggregated.select(F.inline(F.array(*structs)))
 
 
-def string_class(avg_length: float | None, distinct: int, rows: int) -> str:
-    """``categorical``, ``moderate`` or ``long``; the first matching rule wins."""
-    if avg_length is not None and avg_length <= SHORT_TEXT and distinct <= CARDINALITY_SHARE * rows:
-        return "categorical"
-    if avg_length is not None and SHORT_TEXT < avg_length <= LONG_TEXT:
-        return "moderate"
-    return "long"
-
-
 def class_expr(avg_length: Column, distinct: Column, rows: Column) -> Column:
     return (
         F.when((avg_length <= SHORT_TEXT) & (distinct <= F.lit(CARDINALITY_SHARE) * rows), "categorical")
@@ -223,11 +214,6 @@ def schema_profile(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string, role string")
 
 
-def table_aggregates(df: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-    """Whole-table aggregates given as ``{output: "fn(column)"}``; see :func:`aggregate_expr`."""
-    return df.agg(*[aggregate_expr(df, spec).alias(name) for name, spec in aggregates.items()])
-
-
 _SIMPLE_AGG = {
     "count": F.count,
     "sum": F.sum,
