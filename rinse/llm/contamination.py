@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-#: Marks that may follow a word ("" for none).
-MARKS = ("", ".", ",", ";", ":", "!", "?", ")", '"', "'")
 MATCHES = "array<struct<item_id:bigint,score:double,question:double,answer:double>>"
 
-_WORD = re.compile(r"\w+")
+#: Scripts written without spaces (Thai to Khmer, kana, Han): each character counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|(?=\w)[{_UNSPACED}]")
 
 
 def _words(text: str) -> list[str]:
@@ -96,8 +96,6 @@ class BenchmarkIndex:
         self.first = np.cumsum(self.length) - self.length
         self.in_block = np.array([b for x in lists for b, _ in x], dtype=np.int64)
         self.impact = np.array([i for x in lists for _, i in x])
-        # Documents are only split at white space: a term is also known with a mark after it.
-        self.forms = {t + mark: k for t, k in self.terms.items() for mark in MARKS}
 
     def _promising(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Passages and blocks whose bound reaches the threshold. A passage is a stride of words and the next one."""
@@ -120,14 +118,14 @@ class BenchmarkIndex:
 
     def matches(self, text: str | None) -> list[dict]:
         """Items whose question and answer both stand in one passage of the text, each once."""
-        words = (text or "").lower().split()
+        words = _words(text or "")
         if not words or not self.items:
             return []
-        terms = np.fromiter(map(self.forms.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        terms = np.fromiter(map(self.terms.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         best: dict[int, dict] = {}
         for k, b in zip(*map(np.ndarray.tolist, self._promising(terms))):
             span = slice(k * self.stride, (k + 2) * self.stride)
-            present, passage = set(terms[span].tolist()), _words(" ".join(words[span]))
+            present, passage = set(terms[span].tolist()), words[span]
             for n in range(b * self.block, min((b + 1) * self.block, len(self.items))):
                 item, (question, answer), impacts = self.items[n]
                 score = sum(i for t, i in impacts.items() if t in present)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rinse.llm.byte_bpe import PATTERN, ByteBpe
 from rinse.llm.components import connected_components
-from rinse.llm.contamination import contaminated_documents
+from rinse.llm.contamination import BenchmarkIndex, contaminated_documents
 from rinse.llm.sharding import balanced_shards
 from rinse.llm.simhash import fingerprint_links, near_duplicate_groups, simhash
 from rinse.llm.weighted_fingerprint import edited_fingerprints, likeness
@@ -101,6 +101,22 @@ def test_items_are_found_with_question_and_answer(spark):
     assert contaminated_documents(docs, items.limit(0)).count() == 0
 
 
+def test_verbatim_items_are_found_whatever_marks_they_hold():
+    # Made-up benchmark items.
+    items = [
+        "Who wrote the well-known 'Night-Watch' (a two-part, hand-written play)? It's O'Neill-Baker's \"half-forgotten\" sister-in-law.",
+        'He asked: "(Is it so?)" -- "[Yes!]", "(no!)", "{maybe?}". "(Never.)"',
+        "Solve f(x)=3*x^2+4*x-7 for f(x)=0; x=(-4+sqrt(16+84))/6=1.",
+        "for(i=0;i<n;i++){total+=price[i]*count[i];} return(total/n);",
+        "世界上最高的山峰是哪一座，它位于哪两个国家之间？珠穆朗玛峰，位于中国和尼泊尔之间。",
+        "日本で一番長い川は何ですか、そしてどこを流れていますか。信濃川です。",
+    ]
+    index = BenchmarkIndex(list(enumerate(items)))
+    for k, item in enumerate(items):
+        for before, after in (("", ""), ("some other words ", " and more of them"), ("他昨天在学校里问我们", "然后大家都回家了") if k > 3 else ("(", ")")):
+            assert [m["item_id"] for m in index.matches(before + item + after)] == [k], before + item
+
+
 @pytest.fixture(scope="module")
 def codec():
     folder = os.environ.get("TOKENIZER_DIR")
