@@ -1,10 +1,11 @@
-"""Benchmark items inside training documents: BM25 retrieval with block maxima, then a check of question and answer.
+"""Benchmark items inside training documents: BM25 retrieval with block maxima, then a check of the words in order.
 
 Documents are read in overlapping passages, and every passage is a query against
 an inverted index of the benchmark. Scores are shares of an item's score for its
 own text. Items lie in blocks; the sum of a passage's largest possible
 contributions to a block tells whether any item in it can reach the threshold,
-and only then are its items scored.
+and only then are its items scored. An item counts as found if a passage holds
+enough of its shingles, over the whole item or in question and answer each.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int | None, str]], threshold: float = 0.7, overlap: float = 0.8, block: int = 4):
         self.threshold, self.overlap, self.block = threshold, overlap, block
-        parsed = [(item, question_and_answer(text), Counter(_words(text))) for item, text in items if _WORD.search(text or "")]
+        parsed = [(item, (_words(text), *question_and_answer(text)), Counter(_words(text))) for item, text in items if _WORD.search(text or "")]
         frequency = Counter(t for _, _, terms in parsed for t in terms)
         n, mean = len(parsed), sum(sum(t.values()) for _, _, t in parsed) / max(len(parsed), 1)
         self.terms = {t: k for k, t in enumerate(sorted(frequency))}
@@ -117,7 +118,10 @@ class BenchmarkIndex:
         return np.nonzero(bound >= self.threshold - 1e-4)
 
     def matches(self, text: str | None) -> list[dict]:
-        """Items whose question and answer both stand in one passage of the text, each once."""
+        """Items that stand in one passage of the text, each once.
+
+        One changed word can take away a short answer, so the share of the whole item is enough by itself.
+        """
         words = _words(text or "")
         if not words or not self.items:
             return []
@@ -127,13 +131,13 @@ class BenchmarkIndex:
             span = slice(k * self.stride, (k + 2) * self.stride)
             present, passage = set(terms[span].tolist()), words[span]
             for n in range(b * self.block, min((b + 1) * self.block, len(self.items))):
-                item, (question, answer), impacts = self.items[n]
+                item, parts, impacts = self.items[n]
                 score = sum(i for t, i in impacts.items() if t in present)
                 if score < self.threshold or (n in best and best[n]["score"] >= score):
                     continue
-                overlaps = covered(question, passage), covered(answer, passage)
-                if min(overlaps) >= self.overlap:
-                    best[n] = {"item_id": item, "score": min(score, 1.0), "question": overlaps[0], "answer": overlaps[1]}
+                whole, question, answer = (covered(part, passage) for part in parts)
+                if max(whole, min(question, answer)) >= self.overlap:
+                    best[n] = {"item_id": item, "score": min(score, 1.0), "question": question, "answer": answer}
         return [best[n] for n in sorted(best)]
 
 

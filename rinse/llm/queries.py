@@ -91,7 +91,7 @@ def pages_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Benchmark items that stand in a document, question and answer both."""
+    """Benchmark items that stand in a document, with the shares of question and answer found."""
     return contaminated_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
 
 

@@ -117,6 +117,15 @@ def test_verbatim_items_are_found_whatever_marks_they_hold():
             assert [m["item_id"] for m in index.matches(before + item + after)] == [k], before + item
 
 
+def test_one_changed_word_in_a_short_answer_does_not_hide_an_item():
+    # A made-up benchmark item.
+    question = "In which town did the travelling clockmaker open a workshop after the long winter when both of the northern harbours had frozen over?"
+    index = BenchmarkIndex([(1, f"{question} In old Lenburg."), (2, "What do the weavers of the valley hang over their doors in spring? A wreath of dried blue flowers and barley.")])
+    (found,) = index.matches(f"so {question} In new Lenburg. and so on")
+    assert (found["item_id"], found["question"], found["answer"]) == (1, 1.0, 0.0)
+    assert not index.matches("What do the weavers of the valley hang over their doors in spring? Barley, a blue wreath, flowers of and dried.")
+
+
 @pytest.fixture(scope="module")
 def codec():
     folder = os.environ.get("TOKENIZER_DIR")
