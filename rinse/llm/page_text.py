@@ -24,7 +24,7 @@ from rinse.session import materialize
 SKIPPED = frozenset(
     "script style noscript template title nav menu aside footer form button select textarea input iframe object svg canvas dialog".split()
 )
-#: Words in a class, id or role that mark a part as something else than main text.
+#: Classes, ids and roles that mark a part as something else than main text.
 MARKS = frozenset(
     "ad ads advert advertisement advertisements sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs header masthead "
     "footer sidebar aside complementary contentinfo cookie cookies consent notice notices alert popup modal newsletter subscribe "
@@ -35,6 +35,18 @@ BLOCKS = frozenset(
     "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote figure figcaption table caption thead tbody tfoot tr td th "
     "div section article main header address details summary hr body html".split()
 )
+#: Elements that hold the page or name a part of it; such marks don't speak of their text.
+FRAMES = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+_CELLS = frozenset(("td", "th"))
+_SECTIONS = frozenset("caption thead tbody tfoot".split())
+#: Open elements whose end tag may be left out before a start tag.
+ENDED = (
+    {name: frozenset(("p",)) for name in BLOCKS | frozenset("nav menu aside footer form dialog".split())}
+    | {"li": frozenset(("li", "p")), "dt": frozenset(("dt", "dd", "p")), "dd": frozenset(("dt", "dd", "p"))}
+    | {"td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
+    | {name: _CELLS | {"tr"} | _SECTIONS for name in _SECTIONS}
+)
+_IN_TABLE = _CELLS | {"tr"} | _SECTIONS
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe svg".split())
 
@@ -48,12 +60,28 @@ _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|\Z)|aria-hidden\s*=\s*["']?true|displ
 def _set_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in SKIPPED or (name == "header" and not in_article):
         return True
-    if not attributes:
+    if not attributes or name in ("html", "body", "main"):
         return False
-    marks = {w for m in _MARK.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower())}
+    marks = {w for m in _MARK.findall(attributes) for w in "".join(m).lower().split()} if name not in FRAMES else set()
     return not marks.isdisjoint(MARKS) or bool(_HIDDEN.search(attributes))
 
 
+def _first_ended(names: list[str], name: str, closing: bool) -> int:
+    """Index of the outermost of the open elements ``names`` that a tag ends; their number if it ends none."""
+    first = len(names)
+    ended = () if closing else ENDED.get(name, ())
+    if closing or ended:
+        for k in range(len(names) - 1, -1, -1):
+            if closing:
+                if names[k] == name:
+                    return k
+            elif names[k] in ended:
+                first = k
+            elif names[k] == "table" or (names[k] in BLOCKS and name not in _IN_TABLE):
+                break
+    return first
+
+
 class PageBlocks:
     """Blocks of text outside the parts set aside, and the subtrees they lie in.
 
@@ -67,8 +95,9 @@ class PageBlocks:
         inside: list[bool] = []
         text: list[str] = []
         open_: list[tuple[str, int]] = []  # element and its first block
+        names: list[str] = []  # open elements, then those of the part being set aside
         page = page or ""
-        at, skipped, depth, articles = 0, "", 0, 0
+        at, articles = 0, 0
 
         def close_block() -> None:
             words = " ".join(html.unescape("".join(text)).split())
@@ -78,49 +107,59 @@ class PageBlocks:
                 inside.append(articles > 0)
 
         def close_element() -> None:
+            nonlocal articles
             name, first = open_.pop()
+            names.pop()
+            articles -= name in ("article", "main")
             if len(self.blocks) > first:
                 held = "\0".join([name, *self.blocks[first:]])
                 self.subtrees.append((xxhash.xxh64_intdigest(held.encode("utf-8", "replace")) - (1 << 63), first, len(self.blocks)))
 
         while found := _TAG.search(page, at):
-            if not skipped:
+            skipping = len(names) > len(open_)
+            if not skipping:
                 text.append(page[at : found.start()])
             at = found.end()
             closing, name, attributes = found[1], (found[2] or "").lower(), found[3] or ""
             if not name:
                 continue
-            if skipped:
-                if name == skipped:
-                    depth += -1 if closing else not attributes.endswith("/")
-                    skipped = skipped if depth else ""
+            empty = name in VOID or attributes.endswith("/")
+            if name in RAW and not closing:  # markup inside is plain text
+                if not empty:
+                    if not skipping:
+                        close_block()
+                    end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
+                    at = end.end() if end else len(page)
                 continue
+            ended = _first_ended(names, name, bool(closing))
+            if skipping:
+                if ended > len(open_):
+                    del names[ended:]
+                    if not closing and not empty:
+                        names.append(name)
+                    continue
+                del names[len(open_) :]
+                if closing and ended == len(open_):
+                    continue
             if name == "br":
                 text.append(" ")
             if name in BLOCKS:
                 close_block()
-            if not closing and _set_aside(name, attributes, articles > 0):
-                if name in VOID or attributes.endswith("/"):
-                    continue
+            aside = not closing and _set_aside(name, attributes, articles > 0)
+            if aside and empty:
+                continue
+            if aside:
                 close_block()
-                if name in RAW:  # markup inside is plain text
-                    end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
-                    at = end.end() if end else len(page)
-                else:
-                    skipped, depth = name, 1
-            elif name in BLOCKS and name not in VOID:
-                if closing:
-                    if any(n == name for n, _ in open_):
-                        while open_[-1][0] != name:
-                            close_element()
-                        close_element()
-                        articles -= name in ("article", "main")
-                else:
-                    if open_ and open_[-1][0] in ("p", "li", "dt", "dd", "td", "th", "tr") and name in ("p", open_[-1][0]):
-                        close_element()  # its end tag may be left out
-                    open_.append((name, len(self.blocks)))
-                    articles += name in ("article", "main")
-        if not skipped:
+            if aside or name in BLOCKS:
+                while len(open_) > ended:
+                    close_element()
+            if aside:
+                names.append(name)
+            elif name in BLOCKS and name not in VOID and not closing:
+                open_.append((name, len(self.blocks)))
+                names.append(name)
+                articles += name in ("article", "main")
+        if len(names) == len(open_):
             text.append(page[at:])
         close_block()
         while open_:

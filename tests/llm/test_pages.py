@@ -32,6 +32,13 @@ def test_blocks_of_a_page():
     assert PageBlocks(None).text() == PageBlocks("").text() == ""
 
 
+def test_marks_set_aside_parts_but_not_the_page():
+    page = """<html class="widget"><body class="home has-sidebar"><main class="social"><article class="comment-open related"><h2 id="comment-syntax">Syntax</h2>
+    <p class="notice">mind this<p>first<ul><li class="share">send<li>one<li>two</ul><div class="header-less ad-hoc">kept</div><div class="left ad">buy<p>now</div>
+    <table><tr><td class="ad">x<td>cell<tr class="ad"><td>y<td>z<tr><td>last</table><dl><dt class="ad">a<dd>b</dl><section><p class="ad">gone</section>end</article></main></body></html>"""
+    assert PageBlocks(page).text().split("\n\n") == ["Syntax", "first", "one", "two", "kept", "cell", "last", "b", "end"]
+
+
 def test_site_template_goes_and_copies_stay(spark):
     template = "<div><p>Read our other stories</p></div>"
     rows = [(k, f"http://a.net/{k}", f"<article><p>story {k}</p>{template}</article>") for k in range(20)]
