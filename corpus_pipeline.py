@@ -35,13 +35,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group whose SimHash fingerprints lie within three bits.
 
-    Rows are told apart by their place in the stored table, so repeated and
-    missing ids make no difference; the first row of a group stays.
+    Rows are told apart by their place, so repeated and missing ids make no
+    difference; the first row of a group stays. Places depend on how files are
+    split, which can change between two scans, so they are stored with the rows.
     """
-    place = F.monotonically_increasing_id()
-    groups = near_duplicate_groups(docs.select(place.alias("doc_id"), "text"), bits=3, shingle_words=3)
+    path = scratch_path(spark, "placed")
+    docs.select(F.struct(*docs.columns).alias("_document"), F.monotonically_increasing_id().alias("_place")).write.parquet(path)
+    placed = spark.read.parquet(path)
+    groups = near_duplicate_groups(placed.select(F.col("_place").alias("doc_id"), "_document.text"), bits=3, shingle_words=3)
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
-    placed = docs.select(F.struct(*docs.columns).alias("_document"), place.alias("_place"))
     return placed.join(copies, F.col("_place") == F.col("_copy"), "left_anti").select("_document.*")
 
 

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from rinse.llm.byte_bpe import PATTERN, ByteBpe
 from rinse.llm.components import connected_components
 from rinse.llm.contamination import BenchmarkIndex, contaminated_documents
@@ -90,6 +91,20 @@ def test_shards_are_even_and_keep_groups(spark, rows):
     assert sum(len(set(g)) > 1 for g in fitting) <= rows // 100
 
 
+def test_duplicates_are_dropped_whatever_the_file_splits(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 5000, 60)) for _ in range(60)]
+    path, setting = str(tmp_path / "docs"), "spark.sql.files.maxPartitionBytes"
+    spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts + texts[::3])], DOCS).repartition(12).write.parquet(path)
+    kept = drop_near_duplicates(spark, spark.read.parquet(path), "")
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "32k")  # as if the cluster had grown since the groups were found
+    try:
+        assert sorted(r["text"] for r in kept.select("text").collect()) == sorted(texts)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_items_are_found_with_question_and_answer(spark):
     # Made-up benchmark items and documents.
     item = "Which of the seven old bridges over the river was built first of all? The narrow stone bridge near the mill."
