@@ -91,6 +91,17 @@ def test_shards_are_even_and_keep_groups(spark, rows):
     assert sum(len(set(g)) > 1 for g in fitting) <= rows // 100
 
 
+def test_large_groups_take_as_few_shards_as_they_can(spark):
+    # A third of the rows share a link, eight groups would fill six tenths of a shard each, and the others are single.
+    items = spark.range(1600).select(F.col("id").alias("row"), F.expr("case when id < 533 then 'hot' when id < 1013 then string(id % 8) end").alias("link"))
+    found = balanced_shards(items, 16).join(items, "row").collect()
+    assert sorted(Counter(r["shard"] for r in found).values()) == [100] * 16
+    spread = {link: len({r["shard"] for r in found if r["link"] == link}) for link in ["hot", *map(str, range(8))]}
+    assert spread == {"hot": 6} | {str(k): 1 for k in range(8)}
+    single = balanced_shards(spark.range(40).selectExpr("id as row", "string(null) as link"), 8).collect()
+    assert sorted(Counter(r["shard"] for r in single).values()) == [5] * 8
+
+
 def test_duplicates_are_dropped_whatever_the_file_splits(spark, tmp_path):
     rng = np.random.default_rng(5)
     texts = [" ".join(f"w{x}" for x in rng.integers(0, 5000, 60)) for _ in range(60)]
