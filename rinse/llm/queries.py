@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from rinse.llm.byte_bpe import round_trip_column
 from rinse.llm.contamination import contaminated_documents
 from rinse.llm.labelled import in_fold
+from rinse.llm.packing import pack_documents
 from rinse.llm.page_text import extract_main_text
 from rinse.llm.quality import fit_quality, quality_score
+from rinse.llm.search import rank_documents
 from rinse.llm.sharding import balanced_shards
 from rinse.llm.simhash import near_duplicate_groups
 from rinse.llm.toxicity import fit_toxicity, toxicity_score
@@ -125,3 +127,18 @@ def documents_shards(spark: SparkSession, root: str) -> DataFrame:
     return docs.join(shards, "row").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def benchmark_ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), best=20)
+
+
+def documents_packed(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Where the tokens of every document lie in training sequences, with a checksum of each piece's ids.
+
+    ``vocabulary`` is the word-level vocabulary file; by default the one in the folder TOKENIZER_DIR.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(_table(spark, root, "documents"), vocabulary)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step")
