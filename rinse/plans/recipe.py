@@ -17,6 +17,7 @@ import json
 import logging
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException, ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException, NumberFormatException
 from pyspark.sql import DataFrame
 
 from rinse.functions.recipes import KNOWN_OPERATIONS, KNOWN_TYPED_OPERATIONS
@@ -129,34 +130,57 @@ def _canonical(shape: str, item: dict, i: int, strict: bool) -> Rule | None:
     return Rule(op, params)
 
 
+#: Operations that work on one column, and those that work on one or several.
+ONE_COLUMN = ("mean_normalization", "fillna", "cast", "categorical_encoding", "dropna", "normalize", "withColumn")
+SOME_COLUMNS = ("drop", "select", "groupBy", "orderBy")
+
+#: What Spark raises when a rule's expression meets a value that it can't take.
+VALUE_FAULTS = (ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException, NumberFormatException)
+
+
+def _is_name(value) -> bool:
+    return isinstance(value, str) and value != ""
+
+
 def _check(rule: Rule, i: int) -> None:
-    """Checks that need no data: conditions and expressions parse, types exist."""
+    """Checks that need no data: fields are there, conditions and expressions parse, types exist."""
     from rinse.functions.columns import parse_type
 
+    op, named = rule.operation, rule.get("columns", rule.get("column"))
     try:
-        if rule.operation == "filter":
+        if op in ONE_COLUMN and not _is_name(rule.get("column")):
+            raise RuleError("a column is missing")
+        if op in SOME_COLUMNS and not _is_name(named) and not (isinstance(named, list) and named and all(map(_is_name, named))):
+            raise RuleError("a column, or a list of columns, is missing")
+        if op == "filter":
             cond = rule.get("condition")
-            if cond in relational.FILTER_CONDITIONS:
+            if isinstance(cond, str) and cond in relational.FILTER_CONDITIONS:
                 if rule.get("value") is None:
                     raise RuleError(f"filter {cond!r} needs a value")
-                if not isinstance(rule.get("column"), str):
+                if not _is_name(rule.get("column")):
                     raise RuleError("filter needs a column")
             else:
                 relational.predicate(cond)
-        elif rule.operation == "withColumn":
-            if not isinstance(rule.get("column"), str):
-                raise RuleError("withColumn needs a column name")
+        elif op == "fillna" and rule.get("value") is None:
+            raise RuleError("fillna needs a value")
+        elif op == "withColumn":
             relational.predicate(rule.get("expression"))
-        elif rule.operation == "rename":
+        elif op == "rename":
             for name in ("old_name", "new_name"):
-                if not isinstance(rule.get(name), str) or not rule.get(name):
+                if not _is_name(rule.get(name)):
                     raise RuleError(f"rename needs {name}")
-        elif rule.operation == "cast":
+        elif op == "cast":
             parse_type(rule.get("type"))
-        elif rule.operation == "normalize":
+        elif op == "normalize":
             float(rule.get("std_dev"))
+        elif op in ("groupBy", "agg"):
+            wanted = rule.get("aggregates") or []
+            if not isinstance(wanted, (dict, list)):
+                raise RuleError("aggregates must be a list or an object")
+            for spec in wanted.values() if isinstance(wanted, dict) else wanted:
+                relational.predicate(spec)
     except (RuleError, ValueError, TypeError) as exc:
-        raise RecipeError("invalid_rule", f"rule {i} ({rule.operation}): {exc}", i) from None
+        raise RecipeError("invalid_rule", f"rule {i} ({op}): {exc}", i) from None
 
 
 def _columns(rule: Rule, df: DataFrame, default_all_ints: bool) -> list[str]:
@@ -222,7 +246,7 @@ def apply_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
     for i, rule in enumerate(rules):
         try:
             df = apply_rule(df, rule)
-        except RuleError as exc:
+        except (RuleError, AnalysisException, *VALUE_FAULTS) as exc:
             raise RecipeError("invalid_rule", f"rule {i} ({rule.operation}): {exc}", i) from None
     return df
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import json
 import os
 import random
 
@@ -283,3 +284,33 @@ def test_lenient_recipe_skips_unknown_rules(reads_like):
 
     out = apply_recipe(reads_like, '[{"operation": "explode"}, {"operation": "drop", "column": "b"}]', strict=False)
     assert out.columns == ["a"]
+
+
+def test_faulty_recipes_are_reported_one_by_one(spark, tmp_path):
+    faults = {
+        "condition": {"operation": "filter", "condition": "absent > 1"},
+        "expression": {"operation": "withColumn", "column": "x", "expression": "absent + 1"},
+        "aggregate": {"operation": "agg", "aggregates": ["sum(absent)"]},
+        "grouped": {"operation": "groupBy", "column": "a", "aggregates": {"n": "max(absent)"}},
+        "wrong_type": {"operation": "filter", "condition": "a"},
+        "unparsed": {"operation": "agg", "aggregates": ["sum("]},
+        "no_condition": {"operation": "filter", "column": "a"},
+        "odd_condition": {"operation": "filter", "column": "a", "condition": ["equals"], "value": 1},
+        "no_value": {"operation": "fillna", "column": "a"},
+        "zero_division": {"operation": "filter", "condition": "1 / (a - a) > 0"},
+        "bad_number": {"operation": "withColumn", "column": "x", "expression": "cast(b AS int)"},
+        "absent": {"operation": "select", "columns": ["a", "absent"]},
+        **{op: {"operation": op} for op in ("select", "drop", "groupBy", "orderBy", "categorical_encoding", "mean_normalization", "dropna", "cast")},
+    }
+    root = str(tmp_path)
+    folder = os.path.join(root, "Raw-Data", "u")
+    os.makedirs(folder)
+    for name, rule in {**faults, "good": {"operation": "drop", "column": "absent"}}.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w") as data, open(os.path.join(folder, f"{name}.json"), "w") as recipe:
+            data.write("a,b\n1,x\n2,y\n")
+            json.dump([rule], recipe)
+    for job in (datasets.process_dataset, datasets.trace_dataset):
+        found = {o.dataset: (o.status, o.rows_out) for o in datasets.process_datasets(spark, root, [("u", n) for n in (*faults, "good")], job=job)}
+        if job is datasets.trace_dataset:
+            found.pop("bad_number")  # nothing reads the new column when rows are only counted
+        assert found == {**{n: ("invalid_recipe", None) for n in faults if n in found}, "good": ("ok", 2)}
