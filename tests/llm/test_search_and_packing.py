@@ -8,14 +8,17 @@ from collections import Counter
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from rinse.llm import search
+from rinse.llm import packing, search
 from rinse.llm.packing import Pieces, WordEncoder, full_sequences, pack_documents
 from rinse.llm.search import rank_documents, shared_sums
 
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+PLAIN, LOOKUP = Tokenizer.from_file(VOCABULARY), WordEncoder(VOCABULARY)
+PLAIN.encode_special_tokens = True
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SMALL = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
-VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def split(text):
@@ -94,17 +97,13 @@ def test_sequences_are_full_and_lose_nothing(lengths, twice):
 
 
 def test_pieces_hold_every_token_once(spark):
-    from tokenizers import Tokenizer
-
     rng = np.random.default_rng(3)
     texts = [" ".join(rng.choice(["it's", "Étude", "42nd", "é", "日本語", "\t", "\x1c", " x", "¼", "!!", "\n\n", "word"], n)) for n in rng.integers(0, 900, 120)]
     texts += [None, "", " ", "a" * 5000, "no spaces," * 3000, "long text " * 40_000, "<|endoftext|> in a text"]
     docs = [(k, t) for k, t in enumerate(texts)] + [(None, "without an id"), (7, texts[7])]
     table = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(3).selectExpr("*", "'x' AS start", "'y' AS ids")
     pieces = [r.asDict() for r in pack_documents(table, VOCABULARY).collect()]
-    plain = Tokenizer.from_file(VOCABULARY)
-    plain.encode_special_tokens = True
-    expected = [(d, np.array([*plain.encode(t or "", add_special_tokens=False).ids, 1], "<u4").tobytes()) for d, t in docs]
+    expected = [(d, np.array([*PLAIN.encode(t or "", add_special_tokens=False).ids, 1], "<u4").tobytes()) for d, t in docs]
     sequences, found = {}, {}
     for p in pieces:
         sequences.setdefault(p["sequence_id"], []).append(p)
@@ -124,7 +123,16 @@ def _cut(ids, parts):
     return [(a, ids[4 * a : 4 * b]) for a, b in zip(starts, [*starts[1:], len(ids) // 4])]
 
 
-def test_long_words_do_not_fill_the_memory():
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.one_of(st.sampled_from("aAéÉ'stSTve \n\t_ΣσςİıǅßẞŒ0١Ⅷ¼²\u0301\u0323.,!-가ᄀ\u1161\u200d🙂"), st.characters(codec="utf-8")), max_size=60))
+def test_looked_up_ids_equal_those_of_the_whole_text(text):
+    whole = np.array(PLAIN.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert LOOKUP.encode(text) == whole
+
+
+def test_remembered_words_are_bounded(monkeypatch):
+    monkeypatch.setattr(packing, "_KNOWN", 10)
     encoder = WordEncoder(VOCABULARY)
-    assert encoder.encode("a" * 1000 + " b") == encoder.encode("a" * 1000) + encoder.encode("b")
-    assert set(encoder._known) == {"b"}
+    for text in ("one two, three", "a b c d e f g h i j k", "one two, three"):
+        assert encoder.encode(text) == LOOKUP.encode(text)
+    assert len(encoder._words) <= 10
