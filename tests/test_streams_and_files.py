@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rinse.plans import datasets
 from rinse.plans.file_jobs import single_csv_export
-from rinse.sources.files import read_csv, read_csv_text, write_csv
+from rinse.sources.files import read_csv, read_csv_text, read_tsv, write_csv
 from rinse.streaming import landing, records
 
 
@@ -314,3 +314,34 @@ def test_faulty_recipes_are_reported_one_by_one(spark, tmp_path):
         if job is datasets.trace_dataset:
             found.pop("bad_number")  # nothing reads the new column when rows are only counted
         assert found == {**{n: ("invalid_recipe", None) for n in faults if n in found}, "good": ("ok", 2)}
+
+
+def test_values_with_line_breaks_stay_whole(spark, tmp_path):
+    rows = [(1, 'two\nlines, "quoted"'), (2, "a\r\nb"), (3, "\n"), (4, " plain "), (5, None), (6, 'one " quote'), (7, "back\\slash\\"), (8, "c\rd")]
+    table = spark.createDataFrame(rows, "id int, note string")
+    plain = table.where("id = 4")
+    for sep, read in ((",", read_csv), ("\t", read_tsv)):
+        path = f"{tmp_path}/odd name {ord(sep)}"
+        write_csv(table.repartition(3), path, sep=sep)
+        write_csv(plain, path, sep=sep, mode="append")
+        expected = sorted([*rows, rows[3]])
+        assert sorted(tuple(r) for r in read(spark, path).collect()) == expected
+        assert sorted(tuple(r) for r in read(spark, path, schema=table.schema).collect()) == expected
+    path = f"{tmp_path}/plain"
+    write_csv(plain, path)
+    assert read_csv(spark, path).collect() == plain.collect()
+    assert read_csv_text(spark, path).dtypes == [("id", "string"), ("note", "string")]
+    text = read_csv_text(spark, f"{tmp_path}/odd*44").where("id = 1").first()
+    assert text["note"] == rows[0][1]
+
+
+def test_dataset_job_keeps_line_breaks(spark, tmp_path):
+    root = str(tmp_path)
+    os.makedirs(f"{root}/Raw-Data/u")
+    with open(datasets.raw_path(root, "u", "notes"), "w") as fh:
+        fh.write('a,b\n1,"x\ny"\n2,z\n')
+    with open(datasets.recipe_path(root, "u", "notes"), "w") as fh:
+        fh.write('[{"operation": "fillna", "column": "b", "value": "-"}]')
+    [outcome] = datasets.process_datasets(spark, root, [("u", "notes")])
+    assert (outcome.status, outcome.rows_out) == ("ok", 2)
+    assert sorted(tuple(r) for r in read_csv(spark, datasets.processed_path(root, "u", "notes")).collect()) == [(1, "x\ny"), (2, "z")]
