@@ -362,3 +362,10 @@ READS_CLEAN_REUPLOADS_SQL = (
     "FROM seq_reads s JOIN uploads u USING (upload_id) JOIN first f ON f.user_name = u.user_name AND f.dataset = u.dataset AND f.first_upload <> s.upload_id "
     "LEFT JOIN stats t ON t.first_upload = f.first_upload LEFT JOIN codes c ON c.first_upload = f.first_upload AND c.label = s.experiment_type"
 )
+
+PLATE_WELLS_LOG_SQL = """
+SELECT nullif(plate, '') AS plate, min(run_date) AS run_date, count(*) AS wells,
+       string_agg(well || ': ' || note, chr(10) ORDER BY well, well_id) AS notes
+FROM plate_wells
+GROUP BY plate_wells.plate
+"""

@@ -311,6 +311,13 @@ def reads_single_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return single_csv_export(_reads(spark, root), scratch_path(spark, "reads-export"))
 
 
+def plate_wells_log(spark: SparkSession, root: str) -> DataFrame:
+    """Write a log of all plates with their wells' notes in a fresh folder of the shared checkpoint folder."""
+    from rinse.plans.file_jobs import plate_log_export
+
+    return plate_log_export(read_table(spark, root, "plate_wells"), scratch_path(spark, "plate-log"))
+
+
 def reads_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every upload, in time order, into a current-reads table in the shared checkpoint folder."""
     store = current_reads.CurrentReadsStore(spark, scratch_path(spark, "current-reads"))

@@ -66,6 +66,7 @@ CASES = {
     "run_history": (jobs.recipes_run_history, sql.RECIPES_RUN_HISTORY_SQL),
     "merge_report": (jobs.reads_merge_report, sql.READS_MERGE_REPORT_SQL),
     "clean_reuploads": (jobs.reads_clean_reuploads, sql.READS_CLEAN_REUPLOADS_SQL),
+    "plate_log": (jobs.plate_wells_log, sql.PLATE_WELLS_LOG_SQL),
     "operation_usage": (jobs.recipes_operation_usage, sql.RECIPES_OPERATION_USAGE_SQL),
 }
 

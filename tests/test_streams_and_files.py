@@ -9,8 +9,8 @@ import random
 from pyspark.sql import functions as F
 
 from rinse.plans import datasets
-from rinse.plans.file_jobs import single_csv_export
-from rinse.sources.files import read_csv, read_csv_text, read_tsv, write_csv
+from rinse.plans.file_jobs import plate_log_export, single_csv_export
+from rinse.sources.files import read_csv, read_csv_text, read_tsv, write_csv, write_text
 from rinse.streaming import landing, records
 
 
@@ -345,3 +345,19 @@ def test_dataset_job_keeps_line_breaks(spark, tmp_path):
     [outcome] = datasets.process_datasets(spark, root, [("u", "notes")])
     assert (outcome.status, outcome.rows_out) == ("ok", 2)
     assert sorted(tuple(r) for r in read_csv(spark, datasets.processed_path(root, "u", "notes")).collect()) == [(1, "x\ny"), (2, "z")]
+
+
+def test_plate_log_keeps_notes_in_one_cell(spark, tmp_path):
+    day = dt.date(2026, 3, 1)
+    # Made-up notes with everything that a cell could trip over.
+    notes = ['two\nlines', 'a "quote", a comma', "\\ back\\", "carriage\r\nreturn", " outer ", "", "Größe"]
+    rows = [("p1", f"A{9 - k}", k, day, n) for k, n in enumerate(notes)] + [("p2", "A1", 50, day, None), ("", "A1", 51, None, "x"), ("p1", "A0", 52, None, None)]
+    log = plate_log_export(spark.createDataFrame(rows, "plate string, well string, well_id int, run_date date, note string"), f"{tmp_path}/log")
+    text = "\n".join(f"{w}: {n}" for _, w, _, _, n in sorted(rows[:7], key=lambda r: r[1]))
+    assert sorted(map(tuple, log.collect()), key=str) == sorted([("p1", day, 8, text), ("p2", day, 1, None), (None, None, 1, "A1: x")], key=str)
+
+
+def test_text_lines_read_back_as_values(spark, tmp_path):
+    table = spark.createDataFrame([("a, b", 1.5), ('say "x"', 2.0), ("c\nd", 3.0)], "name string, value double")
+    write_text(table, f"{tmp_path}/lines")
+    assert sorted(read_csv(spark, f"{tmp_path}/lines", schema=table.schema, header=False).collect()) == sorted(table.collect())
