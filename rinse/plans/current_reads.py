@@ -14,17 +14,21 @@ which upload is latest, merging is idempotent and independent of batch order:
 merging an upload twice, or an older upload after a newer one, changes nothing.
 
 :class:`CurrentReadsStore` keeps the table on shared storage in a fixed number
-of hash buckets of (user_name, dataset); a merge rewrites only the buckets it
-touches and then records the merged uploads, so a stopped run resumes without losing or
-repeating an upload.
+of hash buckets of (user_name, dataset). A merge writes new versions of the buckets it
+touches, and then a manifest that names them together with the merged uploads, so a stopped run
+resumes without losing or repeating an upload.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rinse.session import materialize, path_exists
+from rinse.sources.manifest import Manifest
 
 KEY = ["user_name", "dataset", "sequence_id"]
 DATA = ["sequence_id", "sequence", "experiment_type", "dataset_name", "reads", "signal_to_noise", "SN_filter"]
@@ -85,47 +89,50 @@ class CurrentReadsStore:
         self.spark = spark
         self.buckets = buckets
         self.path = path.rstrip("/")
-        self.data_path = f"{self.path}/current"
-        self.log_path = f"{self.path}/merged_uploads"
-
-    def _read(self, path: str) -> DataFrame | None:
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+        self.manifest = Manifest(spark, f"{self.path}/manifests")
 
     def merged_uploads(self) -> DataFrame | None:
-        return self._read(self.log_path)
+        """The uploads merged so far, or None."""
+        merges = self.manifest.read().get("merges")
+        return self.spark.read.parquet(*[f"{self.path}/{merge}/uploads" for merge in merges]) if merges else None
+
+    def _rows(self, state: dict, buckets: list[int]) -> DataFrame:
+        """Stored rows of some buckets, each from the merge that wrote it last."""
+        schema = T.StructType.fromJson(state["schema"])
+        folders = [f"{self.path}/{state['buckets'][str(b)]}/rows/bucket={b}" for b in buckets if str(b) in state["buckets"]]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def merge(self, rows: DataFrame) -> int:
         """Merge read rows carrying user_name, dataset, upload_id and uploaded_at; returns uploads merged."""
-        merged = self.merged_uploads()
+        merged, state = self.merged_uploads(), self.manifest.read()
         pending = rows if merged is None else rows.join(merged.select("upload_id"), "upload_id", "left_anti")
         pending = materialize(pending)
         uploads = pending.select("upload_id", "user_name", "dataset", "uploaded_at").distinct()
         count = uploads.count()
         if count == 0:
             return 0
-        stored = self._read(self.data_path)
         combined = pending.select("user_name", "dataset", *DATA, "upload_id", "uploaded_at")
         bucket = F.pmod(F.xxhash64("user_name", "dataset"), F.lit(self.buckets)).cast("int")
-        if stored is not None:
+        if state:
             touched = [r[0] for r in uploads.select(bucket).distinct().collect()]
-            previous = stored.where(F.col("bucket").isin(touched))
-            combined = combined.unionByName(previous.select(*combined.columns))
-        updated = materialize(latest_rows(combined))
-        (
-            # Few files per bucket, while adaptive execution still splits one that holds many rows.
-            updated.withColumn("bucket", bucket)
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.data_path)
+            combined = combined.unionByName(self._rows(state, touched))
+        updated, name = latest_rows(combined).withColumn("bucket", bucket), f"merge-{uuid.uuid4().hex}"
+        # Few files per bucket, while adaptive execution still splits one that holds many rows.
+        updated.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/{name}/rows")
+        uploads.write.parquet(f"{self.path}/{name}/uploads")
+        written = [b for b in range(self.buckets) if path_exists(self.spark, f"{self.path}/{name}/rows/bucket={b}")]
+        self.manifest.publish(
+            {
+                "schema": updated.drop("bucket").schema.jsonValue(),
+                "merges": [*state.get("merges", []), name],
+                "buckets": state.get("buckets", {}) | {str(b): name for b in written},
+            }
         )
-        uploads.write.mode("append").parquet(self.log_path)
         return count
 
     def table(self) -> DataFrame:
-        current = self.spark.read.parquet(self.data_path)
-        return current.select("user_name", "dataset", *DATA, "upload_id")
+        """The current rows of all datasets; at least one merge must have been made."""
+        return self._rows(self.manifest.read(), range(self.buckets)).select("user_name", "dataset", *DATA, "upload_id")
 
 
 def merge_in_time_order(store: CurrentReadsStore, reads: DataFrame, uploads: DataFrame, batches: int = 4) -> DataFrame:

@@ -12,11 +12,13 @@ The output lives outside the landing folder, so outputs never trigger the job
 again. Each batch adds its lines and the list of its files, in folders named by
 the batch, so a batch that is replayed after a restart replaces its own output.
 For every (bucket, output name) only the latest generation counts, however late
-it arrives: :func:`read_cleaned_outputs` leaves out the lines of earlier ones.
+it arrives: :func:`read_cleaned_outputs` leaves out the lines of earlier ones, and
+:func:`compact_outputs` drops them.
 """
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rinse.functions.text import clean_line, contains_keyword
 from rinse.operators.lines import output_name
+from rinse.session import path_exists
+from rinse.sources.manifest import Manifest
 
 FILE = ["bucket", "generation", "file_name"]
 _SEGMENTS = r"/bucket=([^/]+)/generation=([0-9]+)/name=([^/]+)"
@@ -114,8 +118,38 @@ def clean_on_arrival(
     return writer.start()
 
 
+def _current(spark: SparkSession, output_dir: str, until: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The latest file of each output name, and its lines.
+
+    Read from the last compacted copy and the batches after it (up to ``until``).
+    """
+    state = Manifest(spark, f"{output_dir}/manifests").read()
+    wanted = F.col("batch") > state.get("last_batch", -1)
+    if until is not None:
+        wanted &= F.col("batch") <= until
+    files, lines = (spark.read.parquet(f"{output_dir}/{part}").where(wanted).drop("batch") for part in ("files", "lines"))
+    if state:
+        files, lines = (t.unionByName(spark.read.parquet(f"{output_dir}/{state['folder']}/{part}")) for t, part in ((files, "files"), (lines, "lines")))
+    latest = files.groupBy("bucket", "output_name").agg(F.max("generation").alias("generation"))
+    return latest, lines.join(latest, ["bucket", "output_name", "generation"])
+
+
 def read_cleaned_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
     """The cleaned lines of each output's latest generation: bucket, output name, line number and value."""
-    files, lines = (spark.read.parquet(f"{output_dir.rstrip('/')}/{part}") for part in ("files", "lines"))
-    latest = files.groupBy("bucket", "output_name").agg(F.max("generation").alias("generation"))
-    return lines.join(latest, ["bucket", "output_name", "generation"]).select("bucket", "output_name", "line_no", "value")
+    return _current(spark, output_dir.rstrip("/"))[1].select("bucket", "output_name", "line_no", "value")
+
+
+def compact_outputs(spark: SparkSession, output_dir: str) -> None:
+    """Copy the current lines together and leave superseded ones behind, so that reading doesn't grow with history.
+
+    Run it while the arrival job is stopped. Batches that the copy covers are not read any more
+    and may be swept. A batch that was not finished stays out of the copy, as the job will repeat it.
+    """
+    output_dir, folder = output_dir.rstrip("/"), f"compacted-{uuid.uuid4().hex}"
+    last = spark.read.parquet(f"{output_dir}/files").agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+    while last >= 0 and not path_exists(spark, f"{output_dir}/files/batch={last}/_SUCCESS"):
+        last -= 1
+    latest, lines = _current(spark, output_dir, last)
+    latest.write.parquet(f"{output_dir}/{folder}/files")
+    lines.write.parquet(f"{output_dir}/{folder}/lines")
+    Manifest(spark, f"{output_dir}/manifests").publish({"folder": folder, "last_batch": last})

@@ -1,6 +1,7 @@
 """Results that are easy to get wrong: stored one-hot columns, odd recipes, quoted fields, merged uploads."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,11 +64,32 @@ def test_uploads_of_an_all_digit_dataset_merge(spark, scratch):
 
 def test_a_damaged_table_stops_the_merge(spark, scratch):
     store = CurrentReadsStore(spark, scratch)
-    (open(f"{scratch}/merged_uploads", "w")).write("not a table")  # made up for the test
+    os.makedirs(f"{scratch}/manifests")
+    (open(f"{scratch}/manifests/000000001", "w")).write("not a manifest")  # made up for the test
     with pytest.raises(Exception):
         store.merge(spark.createDataFrame([(1,)], "upload_id bigint"))
 
 
+def test_a_stopped_merge_loses_nothing(spark, scratch, monkeypatch):
+    schema = "upload_id bigint, user_name string, dataset string, uploaded_at timestamp, sequence_id string, sequence string, experiment_type string, dataset_name string, reads int, signal_to_noise double, SN_filter int"
+    upload = lambda n, names: spark.createDataFrame([(n, "u", d, dt.datetime(2026, 1, n), "s", "ACGU", "k", "d", n, 1.0, 1) for d in names], schema)
+    store = CurrentReadsStore(spark, f"{scratch}/current", buckets=4)
+    current = lambda: sorted((r["dataset"], r["reads"]) for r in store.table().collect())
+    store.merge(upload(1, "abcdef"))
+    before = current()
+
+    def stop(state):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store.manifest, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.merge(upload(2, "ab"))
+    assert current() == before and store.merged_uploads().count() == 6
+    assert store.merge(upload(2, "ab")) == 2
+    assert current() == [("a", 2), ("b", 2), *before[2:]]
+
+
 def test_five_recipe_shapes_prepare_reads(spark):
     rows = [("s1", "ACGU", "k", "d", 10, 1.0, 1, 1), ("s2", "", "k", "d", 5, 2.0, 1, 1), ("s3", "A", None, "d", 1, 3.0, 0, 1), ("s4", "A", "k", "d", 0, 9.0, 0, 1)]
     df = spark.createDataFrame(rows, "sequence_id string, sequence string, experiment_type string, dataset_name string, reads int, signal_to_noise double, SN_filter int, upload_id bigint")

@@ -54,6 +54,32 @@ def test_clean_on_arrival(spark, tmp_path):
     assert [r["value"] for r in rows] == ["new"]
 
 
+def test_compacted_outputs_leave_history_behind(spark, tmp_path):
+    land, out, ck = (str(tmp_path / n) for n in ("land", "out", "ck"))
+
+    def run(generation, name, lines):
+        _land(land, "b", generation, name, lines)  # made-up landed files for the test
+        landing.clean_on_arrival(spark, land, out, ck).awaitTermination()
+
+    def lines():
+        return sorted(tuple(r)[1:] for r in landing.read_cleaned_outputs(spark, out).collect())
+
+    run(1, "input.csv", ["old 1", "old 2"])
+    run(3, "input.csv", ["new"])
+    run(2, "other_input.csv", ["x"])
+    expected = [("Out_input.csv", 0, "new"), ("Out_other_input.csv", 0, "x")]
+    assert lines() == expected
+    os.remove(f"{out}/files/batch=2/_SUCCESS")  # as if the last batch had been stopped
+    landing.compact_outputs(spark, out)
+    assert lines() == expected
+    [copy] = glob.glob(f"{out}/compacted-*")
+    assert [r["value"] for r in spark.read.parquet(f"{copy}/lines").collect()] == ["new"]
+    run(2, "input.csv", ["late"])  # older than what the copy holds
+    run(4, "other_input.csv", ["y"])
+    landing.compact_outputs(spark, out)
+    assert lines() == [expected[0], ("Out_other_input.csv", 0, "y")]
+
+
 def test_an_empty_newer_file_replaces_the_lines(spark, tmp_path):
     land, out, ck, notices = (str(tmp_path / n) for n in ("land", "out", "ck", "notices"))
     schema = "bucket string, generation long, file_name string"
