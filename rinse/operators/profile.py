@@ -80,13 +80,23 @@ def label_counts(df: DataFrame, values: dict[str, Column]) -> DataFrame:
     return exploded.where(F.col("label").isNotNull()).groupBy("cid", "label").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _short_key(label: Column) -> Column:
+    """At most 32 bytes that tell a text from all others: short texts themselves, a digest of longer ones."""
+    return F.when(F.octet_length(label) < 32, label.cast("binary")).otherwise(F.unhex(F.sha2(label, 256)))
+
+
 def _label_profile(df: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Per expression: ``column_name, avg_length, distinct_count`` (a row even when all NULL)."""
+    """Per expression: ``column_name, avg_length, distinct_count`` (a row even when all NULL).
+
+    Only short keys are shuffled, however long the texts are.
+    """
     spark = df.sparkSession
     names = list(values)
-    counts = label_counts(df, values)
+    entries = [F.struct(F.lit(i).alias("cid"), _short_key(v).alias("key"), F.length(v).alias("length")) for i, v in enumerate(values.values())]
+    exploded = df.select(F.inline(F.array(*entries))).where(F.col("key").isNotNull())
+    counts = exploded.groupBy("cid", "key").agg(F.count(F.lit(1)).alias("count"), F.sum("length").alias("characters"))
     per_cid = counts.groupBy("cid").agg(
-        (F.sum(F.length("label") * F.col("count")) / F.sum("count")).alias("avg_length"),
+        (F.sum("characters") / F.sum("count")).alias("avg_length"),
         F.count(F.lit(1)).alias("distinct_count"),
         F.sum("count").alias("present_rows"),
     )

@@ -194,7 +194,7 @@ def order_by(df: DataFrame, columns: list[str] | str, direction: str = "ascendin
     all tasks. Rows with equal keys may come in any order, so a unique row id
     breaks ties: the range bounds can then split a value shared by a third of
     the rows across many tasks instead of sorting it in one. Writing the result
-    keeps the order only through ``coalesce(1)`` (see
+    keeps the order only with ``keep_order`` (see
     :func:`rinse.sources.files.write_single_csv`).
     """
     if isinstance(columns, str):

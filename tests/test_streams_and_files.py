@@ -249,6 +249,7 @@ def test_process_dataset_keeps_a_sorted_order(spark, tmp_path):
     with open(part) as fh:
         lines = fh.read().splitlines()
     assert lines[0] == "sequence_id,reads"
+    assert outcome.rows_out == len(lines) - 1
     got = [(int(r.split(",")[1]), r.split(",")[0]) for r in lines[1:]]
     assert got == sorted(((v % 97, f"s{v}") for v in values if v % 97 > 3), reverse=True)
     assert outcome.rows_out == len(got)
