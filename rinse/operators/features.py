@@ -8,6 +8,8 @@ exists is replaced in place, never duplicated.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import OneHotEncoder
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -231,25 +233,50 @@ def encode(
     return out
 
 
+#: Columns that :func:`one_hot` may add to a table.
+MAX_LABEL_COLUMNS = 5_000
+
+
 def one_hot(df: DataFrame, name: str, *, sparse: bool = False) -> DataFrame:
     """Append one 0/1 column ``<name>_<position>_<label>`` per label, in label order.
 
     NULL gives zeros in every column. Positions keep names apart that differ
-    only in case, which most tables can't store side by side. For a column with
-    very many labels, ``sparse`` appends a single map from the row's label to 1
-    instead (empty for NULL); no label then reaches the driver.
+    only in case, which most tables can't store side by side. A column with more than
+    ``MAX_LABEL_COLUMNS`` labels is refused; use :func:`one_hot_vectors`, or ``sparse``, which
+    appends a single map from the row's label to 1 instead (empty for NULL).
     """
     require(df, name)
     c = column(name).cast("string")
     if sparse:
         return _put(df, [(f"{name}_labels", F.when(c.isNotNull(), F.create_map(c, F.lit(1))).otherwise(F.create_map().cast("map<string,int>")))])
-    labels = [r[0] for r in df.select(c.alias("l")).where(F.col("l").isNotNull()).distinct().collect()]
+    labels = [r[0] for r in df.select(c.alias("l")).where(F.col("l").isNotNull()).distinct().limit(MAX_LABEL_COLUMNS + 1).collect()]
+    if len(labels) > MAX_LABEL_COLUMNS:
+        raise RuleError(f"column {name!r} has more than {MAX_LABEL_COLUMNS} labels")
     labels.sort(key=lambda s: s.encode("utf-8"))
     return _put(df, [(f"{name}_{k}_{label}", F.when(c == F.lit(label), 1).otherwise(0)) for k, label in enumerate(labels)])
 
 
-def assemble_features(df: DataFrame, names: list[str], output: str = "features") -> DataFrame:
-    """Append ``output``: the named values as a list of doubles; NULL or NaN give NULL elements."""
+def one_hot_vectors(df: DataFrame, name: str, *, broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Append ``<name>_index`` as :func:`categorical_encoding` does, and ``<name>_vector`` with a 1 in that place.
+
+    Vectors are sparse Spark ML vectors as long as there are labels; NULL gives all zeros. Labels stay
+    in their dictionary table, so any number of them works.
+    """
+    encoded, index = categorical_encoding(df, name, broadcast_bytes=broadcast_bytes), f"{name}_index"
+    labels = int(df.agg(F.count_distinct(column(name).cast("string"))).first()[0])
+    # NULL takes the place after the last label, which the encoder leaves out.
+    place = F.coalesce(column(index), F.lit(float(labels))).alias("__place", metadata={"ml_attr": {"type": "nominal", "num_vals": labels + 1}})
+    placed = encoded.select(*[column(c) for c in encoded.columns if c != f"{name}_vector"], place)
+    return OneHotEncoder(inputCol="__place", outputCol=f"{name}_vector", dropLast=True).fit(placed).transform(placed).drop("__place")
+
+
+def assemble_features(df: DataFrame, names: list[str], output: str = "features", *, vector: bool = False, missing: float = 0.0) -> DataFrame:
+    """Append ``output``: the named values as a list of doubles; NULL or NaN give NULL elements.
+
+    With ``vector`` it is a Spark ML vector, in which missing values, which vectors can't hold, are ``missing``.
+    """
     for n in names:
         _numeric(df, n)
+    if vector:
+        return _put(df, [(output, array_to_vector(F.array(*[F.coalesce(_value(df, n), F.lit(float(missing))) for n in names])))])
     return _put(df, [(output, F.array(*[_value(df, n) for n in names]))])
