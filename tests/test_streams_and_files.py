@@ -338,9 +338,30 @@ def test_faulty_recipes_are_reported_one_by_one(spark, tmp_path):
             json.dump([rule], recipe)
     for job in (datasets.process_dataset, datasets.trace_dataset):
         found = {o.dataset: (o.status, o.rows_out) for o in datasets.process_datasets(spark, root, [("u", n) for n in (*faults, "good")], job=job)}
-        if job is datasets.trace_dataset:
-            found.pop("bad_number")  # nothing reads the new column when rows are only counted
-        assert found == {**{n: ("invalid_recipe", None) for n in faults if n in found}, "good": ("ok", 2)}
+        assert found == {**dict.fromkeys(faults, ("invalid_recipe", None)), "good": ("ok", 2)}
+
+
+def test_every_rule_is_traced_in_one_run(spark, tmp_path):
+    root = str(tmp_path)
+    os.makedirs(f"{root}/Raw-Data/u")
+    with open(datasets.raw_path(root, "u", "d"), "w") as fh:
+        fh.write("k,x\n" + "".join(f"{v % 5},{v}\n" for v in range(1000)))
+    rules = [
+        {"operation": "filter", "condition": "x >= 100"},
+        {"operation": "mean_normalization", "column": "x"},
+        {"operation": "orderBy", "column": "x"},
+        {"operation": "categorical_encoding", "column": "k"},
+        {"operation": "detect_outliers", "column": "x"},
+        {"operation": "filter", "column": "k", "condition": "less_than", "value": 3},
+        {"operation": "groupBy", "column": "k"},
+        {"operation": "filter", "condition": "false"},
+        {"operation": "drop", "column": "k"},
+    ]
+    with open(datasets.recipe_path(root, "u", "d"), "w") as fh:
+        json.dump(rules, fh)
+    [traced] = datasets.process_datasets(spark, root, [("u", "d")], job=datasets.trace_dataset)
+    rows = [1000, 900, 900, 900, 900, 900, 540, 3, 0, 0]
+    assert traced.steps == [(r["operation"], *pair) for r, pair in zip(rules, zip(rows, rows[1:]))]
 
 
 def test_values_with_line_breaks_stay_whole(spark, tmp_path):
