@@ -11,14 +11,20 @@ dealt to training steps of equal size.
 
 from __future__ import annotations
 
-import os
+import json
+import struct
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: The longest sequence, and the shortest window that documents are routed to.
 WINDOW, SHORTEST = 2048, 256
@@ -26,37 +32,56 @@ WINDOW, SHORTEST = 2048, 256
 STEP_TOKENS = 128 * WINDOW
 #: Tokens that a task gathers before it packs them.
 _GATHERED = 4_000_000
-_KNOWN_WORDS, _LONG_WORD = 500_000, 64
+_BEYOND_LATIN = "\u0250"
+#: Words whose ids a worker remembers.
+_KNOWN = 1_000_000
 
 
 class WordEncoder:
-    """Ids of texts by a vocabulary that never joins words across spaces.
+    """Ids of texts by a vocabulary that composes and lower-cases texts, cuts them by a pattern and joins nothing across cuts.
 
-    Each word is encoded once and then looked up. Strings of special tokens are
+    Each different word is encoded once and then looked up. Strings of special tokens are
     ordinary text. Ids are little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._exact = Tokenizer.from_file(path)
+        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        with open(path, encoding="utf-8") as file:
+            split = json.load(file)["pre_tokenizer"]["pretokenizers"][0]
+        self._split = regex.compile(split["pattern"]["Regex"]).findall
+        self._words: dict[str, bytes] = {}
+        self._ids: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if len(self._known) > _KNOWN_WORDS:
-            self._known.clear()
-        new = [word for word in set(words) if word not in self._known]
-        for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
-        ids = b"".join(map(self._known.__getitem__, words))
-        for word in new:
-            if len(word) > _LONG_WORD:
-                del self._known[word]
+        for word in set(words):
+            if word not in self._words:
+                self._words[word] = self._learn(word)
+        ids = b"".join(map(self._words.__getitem__, words))
+        for known in (self._words, self._ids):
+            if len(known) > _KNOWN:
+                known.clear()
         return ids
 
+    def _learn(self, word: str) -> bytes:
+        if max(word, default="") < _BEYOND_LATIN:
+            pieces = self._split(unicodedata.normalize("NFC", word).lower())
+            pieces = [p if p.isascii() and p.isprintable() else self._bytes(p)[0][0] for p in pieces]
+        else:  # libraries differ on which new or rare characters are letters
+            pieces = [p for p, _ in self._exact.pre_tokenizer.pre_tokenize_str(self._exact.normalizer.normalize_str(word))]
+        for piece in pieces:
+            if piece not in self._ids:
+                ids = [token.id for token in self._exact.model.tokenize(piece)]
+                self._ids[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(self._ids.__getitem__, pieces))
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker."""
+    return WordEncoder(path)
+
 
 class Pieces:
     """Pieces of documents that wait for a place: (length, document, start), found by length."""
@@ -109,7 +134,7 @@ def full_sequences(waiting: Pieces, last: bool) -> Iterator[list[tuple]]:
 
 
 def _packed(batches: Iterable[pd.DataFrame], path: str, end: int) -> Iterator[pd.DataFrame]:
-    encoder, waiting, made = WordEncoder(path), Pieces(), Counter()
+    encoder, waiting, made = _encoder(path), Pieces(), Counter()
     task = TaskContext.get().partitionId() << 36
     closing = np.array([end], "<u4").tobytes()
 
