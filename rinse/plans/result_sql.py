@@ -369,3 +369,33 @@ SELECT nullif(plate, '') AS plate, min(run_date) AS run_date, count(*) AS wells,
 FROM plate_wells
 GROUP BY plate_wells.plate
 """
+
+_DATA = ("sequence", "experiment_type", "dataset_name", "reads", "signal_to_noise", "SN_filter")
+_SETS = ", ".join(f"list_sort(list(DISTINCT {{'v': {c}}})) AS {c}" for c in _DATA)
+_ROWS = ", ".join(f"'{c}': {c}" for c in _DATA)
+_CHANGED = ", ".join(f"CASE WHEN n.{c} != o.{c} THEN '{c}' END" for c in _DATA)
+UPLOADS_CHANGE_LOG_SQL = f"""
+WITH ordered AS (
+  SELECT user_name, dataset, upload_id, lag(upload_id) OVER (PARTITION BY user_name, dataset ORDER BY uploaded_at, upload_id) AS previous
+  FROM uploads),
+ids AS (
+  SELECT upload_id, sequence_id, list_sort(list(DISTINCT {{{_ROWS}}})) AS versions, {_SETS}
+  FROM seq_reads WHERE sequence_id IS NOT NULL GROUP BY upload_id, sequence_id),
+n AS (SELECT ordered.upload_id AS later, ids.* FROM ordered JOIN ids ON ids.upload_id = ordered.upload_id WHERE previous IS NOT NULL),
+o AS (SELECT ordered.upload_id AS later, ids.* FROM ordered JOIN ids ON ids.upload_id = previous)
+SELECT user_name, dataset, u.upload_id, previous, coalesce(n.sequence_id, o.sequence_id) AS sequence_id,
+       CASE WHEN o.later IS NULL THEN 'added' WHEN n.later IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN o.later IS NOT NULL AND n.later IS NOT NULL THEN list_filter([{_CHANGED}], lambda x: x IS NOT NULL) END AS changed_columns
+FROM n FULL JOIN o ON n.later = o.later AND n.sequence_id = o.sequence_id
+JOIN ordered u ON u.upload_id = coalesce(n.later, o.later)
+WHERE n.versions IS DISTINCT FROM o.versions
+"""
+
+_SIGNALS = ", ".join(
+    f"max(signal_to_noise) FILTER (NOT isnan(signal_to_noise) AND lower({_strip('experiment_type')}) = '{k}') AS {k}" for k in ("acyl_map", "methyl_map", "hydroxyl_map", "kethoxal_map")
+)
+READS_SIGNALS_BY_PROBE_SQL = f"""
+SELECT translate(sequence, 'abcdefghijklmnopqrstuvwxyzT', 'ABCDEFGHIJKLMNOPQRSUUVWXYZU') AS molecule,
+       coalesce(list_sort(list(DISTINCT sequence_id) FILTER (sequence_id IS NOT NULL)), []) AS sequence_ids, {_SIGNALS}
+FROM seq_reads WHERE sequence != '' GROUP BY molecule
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinse.operators import features, history, labels, lines, missing, profile, relational, uploads
+from rinse.operators import features, history, labels, lines, missing, profile, relational, uploads, versions
 from rinse.plans import auto, current_reads, recipe, recipe_table, reuploads
 from rinse.session import materialize, scratch_path
 
@@ -204,6 +204,19 @@ def reads_merged_spellings(spark: SparkSession, root: str) -> DataFrame:
     return labels.merge_spellings(_reads(spark, root), ["experiment_type", "dataset_name"])
 
 
+# Uploads compared
+
+
+def uploads_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Reads that each re-upload added, removed or changed against the upload before it."""
+    return versions.change_log(_reads(spark, root), read_table(spark, root, "uploads"))
+
+
+def reads_signals_by_probe(spark: SparkSession, root: str) -> DataFrame:
+    """Every molecule's best signal under each kind of probe, across all uploads."""
+    return versions.signals_by_probe(_reads(spark, root))
+
+
 # Grouped statistics
 
 

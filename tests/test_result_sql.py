@@ -67,6 +67,8 @@ CASES = {
     "merge_report": (jobs.reads_merge_report, sql.READS_MERGE_REPORT_SQL),
     "clean_reuploads": (jobs.reads_clean_reuploads, sql.READS_CLEAN_REUPLOADS_SQL),
     "plate_log": (jobs.plate_wells_log, sql.PLATE_WELLS_LOG_SQL),
+    "change_log": (jobs.uploads_change_log, sql.UPLOADS_CHANGE_LOG_SQL),
+    "signals_by_probe": (jobs.reads_signals_by_probe, sql.READS_SIGNALS_BY_PROBE_SQL),
     "operation_usage": (jobs.recipes_operation_usage, sql.RECIPES_OPERATION_USAGE_SQL),
 }
 
