@@ -1,11 +1,13 @@
 """Document fingerprints by consistent weighted sampling, in DataFrame expressions only.
 
-A text is a set of words weighted by how often they occur. Every word falls into
-one of 128 bins by its hash and draws a gamma-based sample there that depends on
-the word and its weight alone; each bin keeps the word with the smallest one.
-Two texts keep the same sample in a bin with a probability equal to the
-generalised Jaccard similarity (sum of smaller weights over sum of larger ones)
-of the words in it, so the share of equal bins estimates that of the texts.
+A text is a set of words weighted by how often they occur. Weights are cut into
+parts of one occurrence each, so that a frequent word counts in as many places as it should:
+the smaller weights of two texts, and the larger ones, add up to the same over the
+parts. Every part falls into one of 128 bins by its hash and draws a gamma-based
+sample there that depends on the part and its weight alone; each bin keeps the part
+with the smallest one. Two texts keep the same sample in a bin with a probability
+equal to the generalised Jaccard similarity (sum of smaller weights over sum of larger
+ones) of the parts in it, so the share of equal bins estimates that of the texts.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BINS = 128
+#: Occurrences of a word that are sampled together. Larger parts cost less, but then bins with rare words count too much.
+PART = 1
 _WORDS = BINS // 8
 _LOW_BITS = 0x0101010101010101
 
@@ -40,6 +44,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     """
     words = texts.select(*keys, F.explode(F.split(F.lower(text), r"\s+")).alias("word")).where("word != ''")
     counted = words.withColumn("word", F.xxhash64("word")).groupBy(*keys, "word").agg(F.count("*").alias("weight"))
+    parts = counted.withColumn("part", F.explode(F.expr(f"sequence(0, (weight - 1) div {PART})")))
+    counted = parts.select(*keys, F.xxhash64("word", "part").alias("word"), F.least(F.col("weight") - PART * F.col("part"), F.lit(PART)).alias("weight"))
     sampled = counted.select(*keys, F.pmod("word", F.lit(BINS)).cast("int").alias("bin"), gamma_sample(F.col("word"), F.col("weight")).alias("sample"))
     kept = sampled.groupBy(*keys, "bin").agg(F.min("sample").alias("sample"))
     byte = F.expr("shiftleft(sample & 255, 8 * (bin % 8))")

@@ -16,7 +16,7 @@ from rinse.llm.components import connected_components
 from rinse.llm.contamination import BenchmarkIndex, contaminated_documents
 from rinse.llm.sharding import balanced_shards
 from rinse.llm.simhash import fingerprint_links, near_duplicate_groups, simhash
-from rinse.llm.weighted_fingerprint import edited_fingerprints, likeness
+from rinse.llm.weighted_fingerprint import edited_fingerprints, fingerprints, likeness
 
 DOCS = "doc_id bigint, text string, fingerprint string"
 
@@ -75,6 +75,17 @@ def test_likeness_follows_generalised_jaccard(spark):
     assert edited_fingerprints(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_repetitive_texts_stay_alike(spark):
+    # Three words make up nearly all of each text; the others differ.
+    pairs = [(n, " ".join([*["alpha", "beta", "gamma"] * common, *(f"w{n}-{side}-{k}" for k in range(50))])) for n, common in ((0, 1000), (1, 100), (2, 20)) for side in (0, 1)]
+    texts = spark.createDataFrame([(k, n, t) for k, (n, t) in enumerate(pairs)], "k int, n int, text string")
+    prints = {r["k"]: r["prints"] for r in fingerprints(texts, ["k"], "text").collect()}
+    both = spark.createDataFrame([(k // 2, prints[k], prints[k + 1]) for k in (0, 2, 4)], "n int, a array<bigint>, b array<bigint>")
+    found = {r["n"]: r["near"] for r in both.select("n", likeness(F.col("a"), F.col("b")).alias("near")).collect()}
+    for n, common in ((0, 1000), (1, 100), (2, 20)):
+        assert abs(found[n] - 3 * common / (3 * common + 100)) < 0.15
+
+
 @pytest.mark.parametrize("rows", [0, 5, 1000])
 def test_shards_are_even_and_keep_groups(spark, rows):
     # A third of the rows share a link and can't fit into one shard; the other groups can.
