@@ -1,11 +1,11 @@
 """A prefix tree of conversations: which opening turns are shared, and by how many.
 
 A burst trie, built by Spark. Conversations start in one container at the root. A
-container with too many different conversations bursts: it becomes a node, and its
-conversations move on to containers of their own for each next turn. Turns that all
-conversations of a container share are passed at once. The remaining containers are
-dealt over the tasks, sorted, and swept into nodes, with only the open path in memory.
-The few nodes above the containers follow from their sums.
+container with too many different conversations bursts along one of them: its turns
+become nodes, and the other conversations move on to containers of their own for the
+next turn after they leave it. The remaining containers are dealt over the tasks,
+sorted, and swept into nodes, with only the open path in memory. The few nodes above
+the containers follow from their sums.
 """
 
 from __future__ import annotations
