@@ -181,6 +181,23 @@ def test_single_csv_export_overwrites(spark, tmp_path):
     assert sorted(r["n"] for r in out.collect()) == list(range(10))
 
 
+def test_single_csv_export_is_written_by_many_tasks(spark, tmp_path):
+    df = spark.range(0, 4000, 1, 8).select("id", F.concat(F.lit("é, "), F.col("id").cast("string")).alias("a, b"))
+    spark.sparkContext.setJobGroup("single-csv", "one file")
+    try:
+        out = single_csv_export(df, str(tmp_path / "one"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r["id"] for r in out.collect()] == list(range(4000))
+    assert out.where("`a, b` = concat('é, ', id)").count() == 4000
+    (file,) = glob.glob(str(tmp_path / "one" / "*.csv"))
+    with open(file, encoding="utf-8") as lines:
+        assert sum(line == 'id,"a, b"\n' for line in lines) == 1
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("single-csv")]
+    assert sum(tracker.getStageInfo(stage).numCompletedTasks == 8 for job in jobs for stage in job.stageIds) == 2, "eight tasks write, eight join"
+
+
 def test_process_dataset_layout(spark, tmp_path):
     root = str(tmp_path)
     os.makedirs(f"{root}/Raw-Data/u")
