@@ -54,6 +54,18 @@ def test_clean_on_arrival(spark, tmp_path):
     assert [r["value"] for r in rows] == ["new"]
 
 
+def test_landed_files_of_a_bucket_share_a_folder(spark, tmp_path):
+    names = ["a,name=b.csv", "dir/ü 1.csv", "long " + "ü" * 38]
+    for generation, name in enumerate(names):
+        _land(str(tmp_path), "b", generation, name, ["x"])
+    # Files in the layout of Spark's writer, with a folder for each generation and name, are read as well.
+    os.makedirs(tmp_path / "bucket=b/generation=7/name=old.csv")
+    (tmp_path / "bucket=b/generation=7/name=old.csv/part-0.txt").write_text("x\n")
+    found = sorted((r["generation"], r["file_name"]) for r in landing.landed_lines(spark, str(tmp_path)).where("bucket = 'b'").collect())
+    assert found == [*enumerate(names), (7, "old.csv")]
+    assert sum(entry.is_file() for entry in os.scandir(tmp_path / "bucket=b")) == 2, "only a very long name has its own folder"
+
+
 def test_compacted_outputs_leave_history_behind(spark, tmp_path):
     land, out, ck = (str(tmp_path / n) for n in ("land", "out", "ck"))
 
