@@ -7,16 +7,16 @@ dataset that contains it. Later uploads replace values, ids missing from later
 uploads keep their last values, nothing is deleted, exact duplicate rows
 collapse and different rows of one id in one upload are all kept.
 
-"Latest upload wins" is computed per key with a grouped maximum and a join,
-never a window over a key, so a key holding a third of the rows is split by
-adaptive execution instead of landing in one task. Because the rule only asks
-which upload is latest, merging is idempotent and independent of batch order:
-merging an upload twice, or an older upload after a newer one, changes nothing.
-
-:class:`CurrentReadsStore` keeps the table on shared storage in a fixed number
-of hash buckets of (user_name, dataset). A merge writes new versions of the buckets it
-touches, and then a manifest that names them together with the merged uploads, so a stopped run
-resumes without losing or repeating an upload.
+"Latest upload wins" is computed per key with a grouped maximum and a join on
+the same key, so whole rows move once. Because the rule only asks which upload is
+latest, merging is idempotent and independent of batch order: merging an upload
+twice, or an older upload after a newer one, changes nothing.
+
+:class:`CurrentReadsStore` keeps the table on shared storage. Datasets fall into a fixed
+number of hash buckets, many enough to hold a dataset or few each. A merge writes the buckets
+it touches anew, and the last merge that touched a bucket holds its current rows; the others stay
+where they are. Then a manifest names the merges, so a stopped run resumes without losing or
+repeating an upload.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rinse.session import materialize, path_exists
+from rinse.session import materialize
 from rinse.sources.manifest import Manifest
 
 KEY = ["user_name", "dataset", "sequence_id"]
@@ -44,7 +44,8 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     keyed = rows.where(F.col("sequence_id").isNotNull())
     order = F.struct("uploaded_at", "upload_id")
     latest = keyed.groupBy(*KEY).agg(F.max(order).alias("__latest"))
-    winners = keyed.join(latest, KEY).where(order == F.col("__latest")).drop("__latest")
+    # An equality would become part of the join's key; then the distinct rows would have to move again.
+    winners = keyed.join(latest, KEY).where(order >= F.col("__latest")).drop("__latest")
     return winners.select("user_name", "dataset", *DATA, "upload_id", "uploaded_at").distinct()
 
 
@@ -84,8 +85,8 @@ def merge_report(reads: DataFrame, uploads: DataFrame) -> DataFrame:
 class CurrentReadsStore:
     """A stored current-reads table that uploads are merged into."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        """``buckets`` must stay the same for the life of a table."""
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 1 << 20):
+        """``buckets`` must stay the same for the life of a table; a list of them is sent to every executor."""
         self.spark = spark
         self.buckets = buckets
         self.path = path.rstrip("/")
@@ -96,43 +97,42 @@ class CurrentReadsStore:
         merges = self.manifest.read().get("merges")
         return self.spark.read.parquet(*[f"{self.path}/{merge}/uploads" for merge in merges]) if merges else None
 
-    def _rows(self, state: dict, buckets: list[int]) -> DataFrame:
-        """Stored rows of some buckets, each from the merge that wrote it last."""
+    def _rows(self, state: dict, touched: DataFrame | None = None) -> DataFrame:
+        """Stored rows, or those of some buckets, each bucket from the merge that wrote it last."""
+        holders = self.merged_uploads().groupBy("bucket").agg(F.max("merge").alias("merge"))
+        merges = range(len(state["merges"]))
+        if touched is not None:
+            holders = materialize(holders.join(touched, "bucket", "left_semi"))
+            merges = [r["merge"] for r in holders.select("merge").distinct().collect()]
         schema = T.StructType.fromJson(state["schema"])
-        folders = [f"{self.path}/{state['buckets'][str(b)]}/rows/bucket={b}" for b in buckets if str(b) in state["buckets"]]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        if not merges:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{state['merges'][merge]}/rows" for merge in merges])
+        return rows.join(F.broadcast(holders), ["bucket", "merge"])
 
     def merge(self, rows: DataFrame) -> int:
         """Merge read rows carrying user_name, dataset, upload_id and uploaded_at; returns uploads merged."""
         merged, state = self.merged_uploads(), self.manifest.read()
         pending = rows if merged is None else rows.join(merged.select("upload_id"), "upload_id", "left_anti")
-        pending = materialize(pending)
-        uploads = pending.select("upload_id", "user_name", "dataset", "uploaded_at").distinct()
+        bucket = F.pmod(F.xxhash64("user_name", "dataset"), F.lit(self.buckets)).cast("int").alias("bucket")
+        number = F.lit(len(state.get("merges", []))).alias("merge")
+        uploads = materialize(pending.select("upload_id", "user_name", "dataset", "uploaded_at").distinct().select("*", bucket, number))
         count = uploads.count()
         if count == 0:
             return 0
-        combined = pending.select("user_name", "dataset", *DATA, "upload_id", "uploaded_at")
-        bucket = F.pmod(F.xxhash64("user_name", "dataset"), F.lit(self.buckets)).cast("int")
+        columns = ["user_name", "dataset", *DATA, "upload_id", "uploaded_at"]
+        combined = pending.select(columns)
         if state:
-            touched = [r[0] for r in uploads.select(bucket).distinct().collect()]
-            combined = combined.unionByName(self._rows(state, touched))
-        updated, name = latest_rows(combined).withColumn("bucket", bucket), f"merge-{uuid.uuid4().hex}"
-        # Few files per bucket, while adaptive execution still splits one that holds many rows.
-        updated.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/{name}/rows")
+            combined = combined.unionByName(self._rows(state, uploads.select("bucket").distinct()).select(columns))
+        updated, name = latest_rows(combined).select("*", bucket, number), f"merge-{uuid.uuid4().hex}"
+        updated.write.parquet(f"{self.path}/{name}/rows")
         uploads.write.parquet(f"{self.path}/{name}/uploads")
-        written = [b for b in range(self.buckets) if path_exists(self.spark, f"{self.path}/{name}/rows/bucket={b}")]
-        self.manifest.publish(
-            {
-                "schema": updated.drop("bucket").schema.jsonValue(),
-                "merges": [*state.get("merges", []), name],
-                "buckets": state.get("buckets", {}) | {str(b): name for b in written},
-            }
-        )
+        self.manifest.publish({"schema": updated.schema.jsonValue(), "merges": [*state.get("merges", []), name]})
         return count
 
     def table(self) -> DataFrame:
         """The current rows of all datasets; at least one merge must have been made."""
-        return self._rows(self.manifest.read(), range(self.buckets)).select("user_name", "dataset", *DATA, "upload_id")
+        return self._rows(self.manifest.read()).select("user_name", "dataset", *DATA, "upload_id")
 
 
 def merge_in_time_order(store: CurrentReadsStore, reads: DataFrame, uploads: DataFrame, batches: int = 4) -> DataFrame:

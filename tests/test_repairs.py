@@ -90,6 +90,19 @@ def test_a_stopped_merge_loses_nothing(spark, scratch, monkeypatch):
     assert current() == [("a", 2), ("b", 2), *before[2:]]
 
 
+def test_a_merge_leaves_other_datasets_where_they_are(spark, scratch):
+    store = CurrentReadsStore(spark, f"{scratch}/current")
+    first = spark.range(300).selectExpr(
+        "id as upload_id", "'u' as user_name", "concat('d', id) as dataset", "timestamp'2026-01-01' as uploaded_at", "'s' as sequence_id", "'ACGU' as sequence",
+        "'k' as experiment_type", "'l' as dataset_name", "1 as reads", "1.0d as signal_to_noise", "1 as SN_filter",
+    )
+    again = first.where("upload_id = 7").withColumns({"upload_id": F.lit(300), "uploaded_at": F.expr("timestamp'2026-01-02'"), "reads": F.lit(2)})
+    assert (store.merge(first), store.merge(again)) == (300, 1)
+    assert spark.read.parquet(f"{store.path}/{store.manifest.read()['merges'][-1]}/rows").count() == 1
+    found = {r["dataset"]: r["reads"] for r in store.table().collect()}
+    assert found == {f"d{n}": 1 + (n == 7) for n in range(300)} and store.table().count() == 300
+
+
 def test_five_recipe_shapes_prepare_reads(spark):
     rows = [("s1", "ACGU", "k", "d", 10, 1.0, 1, 1), ("s2", "", "k", "d", 5, 2.0, 1, 1), ("s3", "A", None, "d", 1, 3.0, 0, 1), ("s4", "A", "k", "d", 0, 9.0, 0, 1)]
     df = spark.createDataFrame(rows, "sequence_id string, sequence string, experiment_type string, dataset_name string, reads int, signal_to_noise double, SN_filter int, upload_id bigint")
