@@ -1,5 +1,7 @@
 """Grouped automatic cleaning equals automatic cleaning run on each group alone."""
 
+import contextlib
+import io
 import math
 
 import pytest
@@ -50,3 +52,19 @@ def test_grouped_auto_equals_per_group_auto(spark, uploads_table):
             for name in grouped.columns:
                 if name.endswith(("_index", "_normalized")) and name not in alone.columns and name != "upload_id":
                     assert g[name] is None, (uid, name)
+
+
+def test_long_texts_move_once_and_may_be_labels_in_some_groups(spark, uploads_table):
+    # Made-up sequences: long in two uploads, short and repeated in another.
+    sequence = F.when(F.col("upload_id") == 2, F.lit("ACGU")).otherwise(F.concat(F.repeat(F.lit("ACGU"), F.lit(20)), "sequence_id"))
+    table = uploads_table.withColumn("sequence", sequence)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        grouped = auto_clean_by_group(table, "upload_id")
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            grouped.select("upload_id", "sequence", "kind_index", "reads_normalized").explain("formatted")
+        moved = [step for step in plan.getvalue().split("\n\n") if ") Exchange\n" in step and "upload_id#" in step and " sequence#" in step]
+        assert len(moved) == 1
+        assert {(r["upload_id"], r["sequence_index"]) for r in grouped.collect()} == {(1, None), (2, 0.0), (3, None)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
