@@ -54,6 +54,18 @@ def test_clean_on_arrival(spark, tmp_path):
     assert [r["value"] for r in rows] == ["new"]
 
 
+def test_a_task_lists_many_landed_files(spark, tmp_path):
+    land, out, ck = (str(tmp_path / n) for n in ("land", "out", "ck"))
+    for generation in range(100):
+        _land(land, "b", generation, f"input {generation}.csv", ["x"])  # made-up landed files for the test
+    query = landing.clean_on_arrival(spark, land, out, ck)
+    query.awaitTermination()
+    assert landing.read_cleaned_outputs(spark, out).count() == 100
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage is not None) < 50
+
+
 def test_landed_files_of_a_bucket_share_a_folder(spark, tmp_path):
     names = ["a,name=b.csv", "dir/ü 1.csv", "long " + "ü" * 38]
     for generation, name in enumerate(names):
