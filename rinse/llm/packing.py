@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import struct
-import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -35,46 +34,58 @@ _GATHERED = 4_000_000
 _BEYOND_LATIN = "\u0250"
 #: Words whose ids a worker remembers.
 _KNOWN = 1_000_000
+#: Stands between the ids of two words; no vocabulary has an id with these bytes.
+_BETWEEN = b"\xff" * 4
 
 
 class WordEncoder:
     """Ids of texts by a vocabulary that composes and lower-cases texts, cuts them by a pattern and joins nothing across cuts.
 
-    Each different word is encoded once and then looked up. Strings of special tokens are
-    ordinary text. Ids are little-endian unsigned 32-bit integers.
+    Each different word is encoded once and then looked up; the new words of a text are cut
+    together. Strings of special tokens are ordinary text. Ids are little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, path: str):
         self._exact = Tokenizer.from_file(path)
+        self._model = self._exact.model
         self._bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         with open(path, encoding="utf-8") as file:
             split = json.load(file)["pre_tokenizer"]["pretokenizers"][0]
-        self._split = regex.compile(split["pattern"]["Regex"]).findall
+        self._split = regex.compile(f" |{split['pattern']['Regex']}").findall
         self._words: dict[str, bytes] = {}
         self._ids: dict[str, bytes] = {}
+        self._byte_level_ids: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        for word in set(words):
-            if word not in self._words:
-                self._words[word] = self._learn(word)
+        if new := set(words).difference(self._words):
+            self._learn(new)
         ids = b"".join(map(self._words.__getitem__, words))
-        for known in (self._words, self._ids):
+        for known in (self._words, self._ids, self._byte_level_ids):
             if len(known) > _KNOWN:
                 known.clear()
         return ids
 
-    def _learn(self, word: str) -> bytes:
-        if max(word, default="") < _BEYOND_LATIN:
-            pieces = self._split(unicodedata.normalize("NFC", word).lower())
-            pieces = [p if p.isascii() and p.isprintable() else self._bytes(p)[0][0] for p in pieces]
-        else:  # libraries differ on which new or rare characters are letters
-            pieces = [p for p, _ in self._exact.pre_tokenizer.pre_tokenize_str(self._exact.normalizer.normalize_str(word))]
-        for piece in pieces:
-            if piece not in self._ids:
-                ids = [token.id for token in self._exact.model.tokenize(piece)]
-                self._ids[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(self._ids.__getitem__, pieces))
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words without spaces."""
+        if max(map(max, filter(None, words)), default="") >= _BEYOND_LATIN:
+            # Libraries differ on which new or rare characters are letters.
+            for word in [w for w in words if max(w, default="") >= _BEYOND_LATIN]:
+                pieces = [p for p, _ in self._exact.pre_tokenizer.pre_tokenize_str(self._exact.normalizer.normalize_str(word))]
+                for piece in set(pieces).difference(self._byte_level_ids):
+                    self._byte_level_ids[piece] = self._piece_ids(piece)
+                self._words[word] = b"".join(map(self._byte_level_ids.__getitem__, pieces))
+            words = words.difference(self._words)
+        # Latin texts are composed already. A space between two words stays a piece of its own.
+        pieces = self._split(" ".join(words).lower())
+        for piece in set(pieces).difference(self._ids):
+            plain = piece.isascii() and piece.isprintable()
+            self._ids[piece] = _BETWEEN if piece == " " else self._piece_ids(piece if plain else self._bytes(piece)[0][0])
+        self._words.update(zip(words, b"".join(map(self._ids.__getitem__, pieces)).split(_BETWEEN)))
+
+    def _piece_ids(self, piece: str) -> bytes:
+        ids = [token.id for token in self._model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

@@ -136,3 +136,12 @@ def test_remembered_words_are_bounded(monkeypatch):
     for text in ("one two, three", "a b c d e f g h i j k", "one two, three"):
         assert encoder.encode(text) == LOOKUP.encode(text)
     assert len(encoder._words) <= 10
+
+
+def test_new_words_of_a_text_are_cut_together(monkeypatch):
+    encoder, cuts = WordEncoder(VOCABULARY), []
+    cut = encoder._split
+    monkeypatch.setattr(encoder, "_split", lambda text: cuts.append(text) or cut(text))
+    text = "It's one, two; three 4th words  Étude"
+    assert encoder.encode(text) == np.array(PLAIN.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert len(cuts) == 1
